@@ -413,7 +413,8 @@ _FINAL = {
         LEFT JOIN (SELECT load_date, count(*) AS quarantined FROM quarantine GROUP BY 1) q USING (load_date)""",
     "terminal_snapshot_gaps": """
         SELECT t.terminal_id, f.load_date AS missing_date
-        FROM (SELECT terminal_id, min(load_date) AS lo, max(load_date) AS hi FROM term_rows GROUP BY 1) t
+        FROM (SELECT terminal_id, min(load_date) AS lo, max(load_date) AS hi FROM term_rows
+              WHERE terminal_id IS NOT NULL GROUP BY 1) t
         JOIN (SELECT DISTINCT load_date FROM term_rows) f ON f.load_date > t.lo AND f.load_date < t.hi
         WHERE NOT EXISTS (SELECT 1 FROM term_rows r WHERE r.terminal_id = t.terminal_id AND r.load_date = f.load_date)""",
     "terminal_moves": """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import types as T
 
@@ -49,8 +50,26 @@ AMOUNT_STAGE = T.DecimalType(10, 2)
 AMOUNT_FACT = T.DecimalType(12, 2)
 
 
+_SIMPLE_TYPES = {
+    "string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(), "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(), "boolean": T.BooleanType(), "double": T.DoubleType(),
+}
+
+
+def _field_type(name: str) -> T.DataType:
+    if name.startswith("decimal("):
+        precision, scale = name[len("decimal("):-1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SIMPLE_TYPES[name]
+
+
 def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+    """Schema from 'name type, ...' without needing a running session."""
+    fields = []
+    for part in re.split(r",\s*(?![^()]*\))", ddl):
+        name, type_name = part.strip().split(" ", 1)
+        fields.append(T.StructField(name, _field_type(type_name.strip())))
+    return T.StructType(fields)
 
 
 TXN_LINES = _schema(
