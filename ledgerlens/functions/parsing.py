@@ -21,21 +21,19 @@ def _col(c: Column | str) -> Column:
 def load_date_from_file_name(file_name: Column | str) -> Column:
     """The ddMMyyyy stamp before the extension of a drop file name, as a date."""
     stamp = F.regexp_extract(_col(file_name), r"_(\d{8})\.[^._]+$", 1)
-    return F.to_date(F.try_to_timestamp(stamp, F.lit("ddMMyyyy")))
+    iso = F.concat_ws("-", F.substring(stamp, 5, 4), F.substring(stamp, 3, 2), F.substring(stamp, 1, 2))
+    return F.when(F.length(stamp) == 8, iso.try_cast("date"))
 
 
 def parse_transaction_time(text: Column | str) -> Column:
     """Timestamp without time zone for text of exactly ``yyyy-MM-dd HH:mm:ss``.
 
-    Other shapes and impossible dates (30 February) give null.  The fields are
-    assembled with ``try_make_timestamp_ntz`` so no session time zone is involved.
+    Other shapes give null, and so do impossible dates such as 30 February:
+    the shape is checked first, then ``try_cast`` validates the calendar.
+    No session time zone is involved.
     """
     s = _col(text)
-    parts = [F.substring(s, pos, ln).cast("int") for pos, ln in
-             ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2))]
-    secs = F.substring(s, 18, 2).cast("decimal(8,6)")
-    made = F.try_make_timestamp_ntz(*parts, secs)
-    return F.when(s.rlike(_TS_SHAPE), made)
+    return F.when(s.rlike(_TS_SHAPE), s.try_cast("timestamp_ntz"))
 
 
 def parse_amount(text: Column | str) -> Column:
@@ -48,12 +46,9 @@ def parse_amount(text: Column | str) -> Column:
     digits before the cast; this keeps arbitrarily long inputs exact.
     """
     s = F.regexp_replace(_col(text), r"^([^,]*),", "$1.")
-    sign = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    whole = F.regexp_replace(F.regexp_extract(s, r"^-?(\d+)", 1), r"^0+(?=\d)", "")
-    frac = F.rpad(F.substring(F.regexp_extract(s, r"\.(\d+)$", 1), 1, 3), 3, "0")
-    exact = F.concat(sign, whole, F.lit("."), frac).try_cast("decimal(12,3)")
-    cents = F.round(exact, 2)
-    ok = s.rlike(_PLAIN_DECIMAL) & (F.length(whole) <= 9) & (F.abs(cents) < F.lit(100000000))
+    cut = F.regexp_replace(s, r"(\.\d{3})\d+$", "$1")
+    cents = F.round(cut.try_cast("decimal(38,3)"), 2)
+    ok = s.rlike(_PLAIN_DECIMAL) & (F.abs(cents) < F.lit(100000000))
     return F.when(ok, cents.cast(AMOUNT_STAGE))
 
 
