@@ -26,23 +26,38 @@ def within_limits(limits: dict[str, int]) -> Column:
     return ok
 
 
+def valid_client_rows(staged: DataFrame) -> DataFrame:
+    """Client snapshot rows a dimension batch accepts: within every length limit."""
+    return staged.filter(within_limits(CLIENT_LIMITS))
+
+
+def valid_account_rows(staged: DataFrame) -> DataFrame:
+    """Account snapshot rows a dimension batch accepts: an owner and within limits."""
+    return staged.filter(F.col("client_id").isNotNull() & within_limits(ACCOUNT_LIMITS))
+
+
+def valid_card_rows(staged: DataFrame) -> DataFrame:
+    """Card snapshot rows a dimension batch accepts: a number, an account and within limits."""
+    return staged.filter(F.col("card_num").isNotNull() & F.col("account_id").isNotNull()
+                         & within_limits(CARD_LIMITS))
+
+
 def client_batches(info_clients: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Client snapshot rows per change date, without rows over a length limit."""
-    states = staging.clients_staged(staging.operational_states_by_date(info_clients, "client_id", first, last))
-    return states.filter(within_limits(CLIENT_LIMITS))
+    """Client snapshot rows per change date, as the daily batches see them."""
+    return valid_client_rows(staging.clients_staged(
+        staging.operational_states_by_date(info_clients, "client_id", first, last)))
 
 
 def account_batches(info_accounts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Account snapshot rows per change date with an owner and within limits."""
-    states = staging.accounts_staged(staging.operational_states_by_date(info_accounts, "account", first, last))
-    return states.filter(F.col("client_id").isNotNull() & within_limits(ACCOUNT_LIMITS))
+    """Account snapshot rows per change date, as the daily batches see them."""
+    return valid_account_rows(staging.accounts_staged(
+        staging.operational_states_by_date(info_accounts, "account", first, last)))
 
 
 def card_batches(info_cards: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Card snapshot rows per change date with an account, a number and within limits."""
-    states = staging.cards_staged(staging.operational_states_by_date(info_cards, "card_num", first, last))
-    return states.filter(F.col("card_num").isNotNull() & F.col("account_id").isNotNull()
-                         & within_limits(CARD_LIMITS))
+    """Card snapshot rows per change date, as the daily batches see them."""
+    return valid_card_rows(staging.cards_staged(
+        staging.operational_states_by_date(info_cards, "card_num", first, last)))
 
 
 class Warehouse:

@@ -14,9 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.operators import analytics, checks, facts, report, rules, scd2, staging
+from ledgerlens.plans import daily
 from ledgerlens.plans.model import Warehouse
-from ledgerlens.schemas import (ACCOUNTS, CARDS, CLIENTS, LAST_LOAD_DATE, TERMINALS)
-from ledgerlens.sources.feeds import (as_date, dated_drop_counts, load_raw_tables, read_blacklist_rows,
+from ledgerlens.plans.store import Store
+from ledgerlens.schemas import (ACCOUNTS, CARDS, CLIENTS, FIRST_LOAD_DATE, LAST_LOAD_DATE, QUARANTINE,
+                                TERMINALS)
+from ledgerlens.session import shared_scratch_dir
+from ledgerlens.sources.feeds import (as_date, dated_drop_counts, load_dates, load_raw_tables, read_blacklist_rows,
                                       read_terminal_rows, read_transaction_lines, rows_of_date)
 
 RUN_DATE = LAST_LOAD_DATE
@@ -361,3 +365,89 @@ def check_lengths(spark: SparkSession, sf_dir: str, load_date=RUN_DATE) -> DataF
 def check_constraints(spark: SparkSession, sf_dir: str, load_date=RUN_DATE) -> DataFrame:
     """Finding counts per table, rule and column for one date."""
     return DayInputs(spark, sf_dir, load_date).summary()
+
+
+# Daily load ------------------------------------------------------------------
+
+FIRST_DATE = FIRST_LOAD_DATE
+
+
+def _fresh_store(spark: SparkSession) -> Store:
+    return Store(spark, shared_scratch_dir(spark, "warehouse"))
+
+
+def _load_through(spark: SparkSession, raw, store: Store, last: dt.date) -> None:
+    for d in load_dates(FIRST_LOAD_DATE, last):
+        daily.daily_load(spark, raw, store, d)
+
+
+def daily_load(spark: SparkSession, sf_dir: str, load_date=FIRST_DATE) -> DataFrame:
+    """Load every date before ``load_date`` in order, then ``load_date``; warehouse row counts."""
+    raw, store, d = load_raw_tables(spark, sf_dir), _fresh_store(spark), as_date(load_date)
+    _load_through(spark, raw, store, d)
+    return daily.table_counts(store)
+
+
+def backfill_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load all thirty dates in order from an empty warehouse; warehouse row counts."""
+    raw, store = load_raw_tables(spark, sf_dir), _fresh_store(spark)
+    _load_through(spark, raw, store, LAST_LOAD_DATE)
+    return daily.table_counts(store)
+
+
+def rerun_load_date(spark: SparkSession, sf_dir: str, load_date=LAST_LOAD_DATE) -> DataFrame:
+    """Backfill, then load the last date again; the counts do not change."""
+    raw, store = load_raw_tables(spark, sf_dir), _fresh_store(spark)
+    _load_through(spark, raw, store, LAST_LOAD_DATE)
+    daily.daily_load(spark, raw, store, as_date(load_date))
+    return daily.table_counts(store)
+
+
+def restart_after_stop(spark: SparkSession, sf_dir: str, load_date=LAST_LOAD_DATE,
+                       stop_after: str = "dim_accounts") -> DataFrame:
+    """Load up to the date before, stop the date's load after one step, start it again."""
+    raw, store, d = load_raw_tables(spark, sf_dir), _fresh_store(spark), as_date(load_date)
+    _load_through(spark, raw, store, d - dt.timedelta(days=1))
+    try:
+        daily.daily_load(spark, raw, store, d, stop_after=stop_after)
+    except daily.StoppedAfter:
+        pass
+    daily.daily_load(spark, raw, store, d)
+    return daily.table_counts(store)
+
+
+def _staging_counts(store: Store, tables: list[str], extra: dict[str, DataFrame]) -> DataFrame:
+    frames = {t: store.read_snapshot(t, daily.STAGING_TABLES[t]) for t in tables}
+    frames.update(extra)
+    out = None
+    for name, df in frames.items():
+        part = df.groupBy().agg(F.count(F.lit(1)).cast("bigint").alias("row_count")) \
+            .select(F.lit(name).alias("table_name"), "row_count")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def stage_daily_drops(spark: SparkSession, sf_dir: str, load_date=FIRST_DATE) -> DataFrame:
+    """Stage one date's three drops after loading every earlier date; staging row counts."""
+    raw, store, d = load_raw_tables(spark, sf_dir), _fresh_store(spark), as_date(load_date)
+    _load_through(spark, raw, store, d - dt.timedelta(days=1))
+    daily.create_tables(store)
+    daily.stage_drops(spark, raw, store, d)
+    quarantine = store.read_partitions("quarantine_transactions", "load_date", QUARANTINE,
+                                       upto=d.isoformat(), before=(d + dt.timedelta(days=1)).isoformat()) \
+        .filter(F.col("load_date") == F.lit(d))
+    return _staging_counts(store, ["stg_transactions", "stg_terminals", "stg_passport_blacklist"],
+                           {"quarantine": quarantine})
+
+
+def stage_operational_tables(spark: SparkSession, sf_dir: str, load_date=FIRST_DATE) -> DataFrame:
+    """Stage one date's client, account and card snapshots; staging row counts."""
+    raw, store, d = load_raw_tables(spark, sf_dir), _fresh_store(spark), as_date(load_date)
+    daily.create_tables(store)
+    drops = {
+        "lines": read_transaction_lines(rows_of_date(raw.txn_feed, d, "transactions")),
+        "terminals": read_terminal_rows(rows_of_date(raw.terminal_feed, d, "terminals")),
+        "blacklist": read_blacklist_rows(rows_of_date(raw.blacklist_feed, d, "passport_blacklist")),
+    }
+    daily.stage_operational(raw, store, d, drops)
+    return _staging_counts(store, ["stg_clients", "stg_accounts", "stg_cards"], {})

@@ -63,7 +63,7 @@ def _field_type(name: str) -> T.DataType:
     return _SIMPLE_TYPES[name]
 
 
-def _schema(ddl: str) -> T.StructType:
+def parse_schema(ddl: str) -> T.StructType:
     """Schema from 'name type, ...' without needing a running session."""
     fields = []
     for part in re.split(r",\s*(?![^()]*\))", ddl):
@@ -72,48 +72,48 @@ def _schema(ddl: str) -> T.StructType:
     return T.StructType(fields)
 
 
-TXN_LINES = _schema(
+TXN_LINES = parse_schema(
     "load_date date, file_name string, line_no bigint, transaction_id bigint, "
     "transaction_date timestamp_ntz, amount decimal(10,2), card_num string, oper_type string, "
     "oper_result string, terminal_id string")
-STG_TRANSACTIONS = _schema(
+STG_TRANSACTIONS = parse_schema(
     "transaction_id bigint, transaction_date timestamp_ntz, amount decimal(10,2), card_num string, "
     "oper_type string, oper_result string, terminal_id string, load_date date")
-QUARANTINE = _schema(
+QUARANTINE = parse_schema(
     "file_name string, line_no bigint, transaction_id bigint, load_date date, reason string")
-STG_TERMINALS = _schema(
+STG_TERMINALS = parse_schema(
     "terminal_id string, terminal_type string, terminal_city string, terminal_address string, load_date date")
-STG_BLACKLIST = _schema("passport string, blacklist_date date, load_date date")
-STG_CLIENTS = _schema(
+STG_BLACKLIST = parse_schema("passport string, blacklist_date date, load_date date")
+STG_CLIENTS = parse_schema(
     "client_id string, last_name string, first_name string, patronymic string, date_of_birth date, "
     "passport_num string, passport_valid_to date, phone string, create_dt timestamp_ntz, update_dt timestamp_ntz")
-STG_ACCOUNTS = _schema(
+STG_ACCOUNTS = parse_schema(
     "account_id string, valid_to date, client_id string, create_dt timestamp_ntz, update_dt timestamp_ntz")
-STG_CARDS = _schema("card_num string, account_id string, create_dt timestamp_ntz, update_dt timestamp_ntz")
+STG_CARDS = parse_schema("card_num string, account_id string, create_dt timestamp_ntz, update_dt timestamp_ntz")
 
 SCD_COLUMNS = ["effective_from", "effective_to", "deleted_flg"]
-DIM_TERMINALS = _schema(
+DIM_TERMINALS = parse_schema(
     "uuid string, terminal_id string, terminal_type string, terminal_city string, terminal_address string, "
     "effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg int")
-DIM_CLIENTS = _schema(
+DIM_CLIENTS = parse_schema(
     "uuid string, client_id string, last_name string, first_name string, patronymic string, date_of_birth date, "
     "passport_num string, passport_valid_to date, phone string, effective_from timestamp_ntz, "
     "effective_to timestamp_ntz, deleted_flg int")
-DIM_ACCOUNTS = _schema(
+DIM_ACCOUNTS = parse_schema(
     "uuid string, account_id string, valid_to date, client_id string, effective_from timestamp_ntz, "
     "effective_to timestamp_ntz, deleted_flg int")
-DIM_CARDS = _schema(
+DIM_CARDS = parse_schema(
     "uuid string, card_num string, account_id string, effective_from timestamp_ntz, "
     "effective_to timestamp_ntz, deleted_flg int")
-FACT_TRANSACTIONS = _schema(
+FACT_TRANSACTIONS = parse_schema(
     "uuid string, transaction_id bigint, transaction_date timestamp_ntz, amount decimal(12,2), card_num string, "
     "terminal_id string, oper_type string, oper_result string, load_date date")
-UNKNOWN_CARD_TRANSACTIONS = _schema("transaction_id bigint, card_num string, load_date date")
-FACT_BLACKLIST = _schema("id string, passport string, blacklist_date date, load_date date")
-REP_FRAUD = _schema(
+UNKNOWN_CARD_TRANSACTIONS = parse_schema("transaction_id bigint, card_num string, load_date date")
+FACT_BLACKLIST = parse_schema("id string, passport string, blacklist_date date, load_date date")
+REP_FRAUD = parse_schema(
     "report_id string, event_dt timestamp_ntz, passport string, fio string, phone string, "
     "event_type string, report_dt date")
-RULE_EVENTS = _schema(
+RULE_EVENTS = parse_schema(
     "transaction_id bigint, event_dt timestamp_ntz, passport string, fio string, phone string, "
     "event_type string, report_dt date")
 

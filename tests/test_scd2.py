@@ -4,9 +4,9 @@ import pytest
 from hypothesis import HealthCheck, given, settings, strategies as st
 
 from ledgerlens.operators.scd2 import history_from_batches, merge_batch
-from ledgerlens.schemas import OPEN_END, Dimension, _schema
+from ledgerlens.schemas import OPEN_END, Dimension, parse_schema
 
-DIM = Dimension("dim_test", "k", ["a", "b"], _schema(
+DIM = Dimension("dim_test", "k", ["a", "b"], parse_schema(
     "uuid string, k string, a string, b int, effective_from timestamp_ntz, effective_to timestamp_ntz, "
     "deleted_flg int"))
 D1, D2, D3 = dt.date(2021, 3, 1), dt.date(2021, 3, 2), dt.date(2021, 3, 3)
