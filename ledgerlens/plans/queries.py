@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.operators import analytics, checks, facts, report, rules, scd2, staging
 from ledgerlens.plans import daily
+from ledgerlens.sources import database
 from ledgerlens.plans.model import Warehouse
 from ledgerlens.plans.store import Store
 from ledgerlens.schemas import (ACCOUNTS, CARDS, CLIENTS, FIRST_LOAD_DATE, LAST_LOAD_DATE, QUARANTINE,
@@ -451,3 +452,37 @@ def stage_operational_tables(spark: SparkSession, sf_dir: str, load_date=FIRST_D
     }
     daily.stage_operational(raw, store, d, drops)
     return _staging_counts(store, ["stg_clients", "stg_accounts", "stg_cards"], {})
+
+
+# Database round trip ----------------------------------------------------------------
+
+ACCOUNT_TABLE_COLUMNS = ('"account_id" VARCHAR(20) NOT NULL, "valid_to" DATE, "client_id" VARCHAR(1000), '
+                         '"create_dt" TIMESTAMP, "update_dt" TIMESTAMP')
+ACCOUNT_LOAD_COLUMNS = ('"account_id" CLOB, "valid_to" DATE, "client_id" CLOB, '
+                        '"create_dt" TIMESTAMP, "update_dt" TIMESTAMP')
+ACCOUNT_LOAD_SELECT = ('CAST("account_id" AS VARCHAR(20)), "valid_to", CAST("client_id" AS VARCHAR(1000)), '
+                       '"create_dt", "update_dt"')
+
+
+def database_roundtrip(spark: SparkSession, sf_dir: str, load_date=RUN_DATE, url: str | None = None) -> DataFrame:
+    """Append a day's staged accounts to a keyed database table, check a repeat is refused, read back.
+
+    Without ``url`` an embedded in-memory Derby database private to this
+    process is used; no server is started.
+    """
+    url = url or f"jdbc:derby:memory:ledgerlens_{shared_scratch_dir(spark, 'db').rsplit('-', 1)[-1]};create=true"
+    table = "stg_accounts"
+    database.execute(spark, url, f"CREATE TABLE {table} ({ACCOUNT_TABLE_COLUMNS}, PRIMARY KEY (\"account_id\"))")
+    accounts = stage_accounts(spark, sf_dir, load_date)
+    database.append_all_or_nothing(accounts, url, table, ACCOUNT_LOAD_COLUMNS, ACCOUNT_LOAD_SELECT)
+    before = database.scalar_row(spark, url, f"SELECT COUNT(*) FROM {table}")[0]
+    try:
+        database.append_all_or_nothing(accounts, url, table, ACCOUNT_LOAD_COLUMNS, ACCOUNT_LOAD_SELECT)
+    except Exception:
+        pass
+    else:
+        raise RuntimeError("a repeated append was accepted despite the primary key")
+    after = database.scalar_row(spark, url, f"SELECT COUNT(*) FROM {table}")[0]
+    if after != before:
+        raise RuntimeError("a refused append changed the table")
+    return database.read_in_ranges(spark, url, table, "create_dt", partitions=4)
