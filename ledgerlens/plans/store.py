@@ -22,7 +22,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 RUN_PREFIX = "run="
@@ -107,6 +107,24 @@ class Store:
             paths.append(self._latest_attempt(f"{self.root}/{table}/{key}={value}"))
         return self._read(paths, schema)
 
+    def read_partition(self, table: str, key: str, value: str, schema: T.StructType) -> DataFrame:
+        """The newest committed attempt of one partition (empty when there is none)."""
+        path = self._latest_attempt(f"{self.root}/{table}/{key}={value}")
+        return self._read([path] if path else [], schema)
+
+    def read_partitions_tagged(self, table: str, key: str, schema: T.StructType,
+                               before: str | None = None) -> DataFrame:
+        """Like ``read_partitions`` with the partition value added as column ``_<key>``."""
+        out = None
+        for value in self.partitions(table, key):
+            if before is not None and value >= before:
+                continue
+            part = self.read_partition(table, key, value, schema).withColumn(f"_{key}", F.lit(value))
+            out = part if out is None else out.unionByName(part)
+        if out is None:
+            return self.spark.createDataFrame([], schema).withColumn(f"_{key}", F.lit(None).cast("string"))
+        return out
+
     def latest_partition_before(self, table: str, key: str, before: str, schema: T.StructType) -> DataFrame:
         """The newest partition whose value is below ``before`` (used for dimension batches)."""
         values = [v for v in self.partitions(table, key) if v < before]
