@@ -87,6 +87,30 @@ def contract_rule(enriched: DataFrame, as_of: dt.date) -> DataFrame:
                    EVENT_CONTRACT, full_name(), as_of, RULE_CONTRACT)
 
 
+def passport_and_contract(enriched: DataFrame, as_of: dt.date) -> DataFrame:
+    """The default passport and contract rules evaluated in one pass over the enriched fact.
+
+    Same rows as ``passport_rule`` followed by ``contract_rule``: each enriched
+    row yields a hit per rule it meets, so the fact is scanned and joined once.
+    """
+    expired = F.col("passport_valid_to") < F.lit(as_of)
+    hits = F.array(
+        F.when(F.col("blacklisted") | expired,
+               F.struct(F.lit(RULE_PASSPORT).alias("rule"), F.lit(EVENT_PASSPORT).alias("event_type"),
+                        short_name().alias("fio"))),
+        F.when(F.col("account_valid_to") < F.lit(as_of),
+               F.struct(F.lit(RULE_CONTRACT).alias("rule"), F.lit(EVENT_CONTRACT).alias("event_type"),
+                        full_name().alias("fio"))))
+    exploded = enriched.select("*", F.explode(hits).alias("hit")).filter(F.col("hit").isNotNull())
+    return exploded.select(
+        "transaction_id", F.col("transaction_date").alias("event_dt"),
+        F.col("passport_num").alias("passport"), F.col("hit.fio").alias("fio"), "phone",
+        F.col("hit.event_type").alias("event_type"), F.lit(as_of).cast("date").alias("report_dt"),
+        "client_id", "terminal_id", F.col("hit.rule").alias("rule"),
+        stable_uuid("rep_fraud", F.col("hit.rule"), F.lit(as_of).cast("string"), "transaction_id",
+                    "card_version", "account_version", "client_version").alias("report_id"))
+
+
 def guessing_flags(fact: DataFrame, per_card: bool = True, gap_minutes: int = 20,
                    success: str = SUCCESS, bucket_seconds: int = 60) -> DataFrame:
     """Fact rows that end three falling amounts and are followed by a success.

@@ -196,8 +196,7 @@ def report_for(store: Store, d: dt.date, include_cities: bool = False) -> tuple[
     dims = {dim.table: read_dimension(store, dim, d) for dim in DIMENSIONS}
     lookup = rules.card_lookup(dims["dim_cards"], dims["dim_accounts"], dims["dim_clients"], listed)
     enriched = rules.enrich_transactions(fact, lookup)
-    parts = [rules.passport_rule(enriched, d), rules.contract_rule(enriched, d),
-             rules.guessing_rule(fact, lookup, d)]
+    parts = [rules.passport_and_contract(enriched, d), rules.guessing_rule(fact, lookup, d)]
     if include_cities:
         parts.append(rules.cities_rule(enriched, dims["dim_terminals"], d))
     rep = report.fraud_report(*parts)

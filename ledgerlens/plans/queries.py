@@ -226,7 +226,7 @@ def fraud_cities(spark: SparkSession, sf_dir: str, as_of=RUN_DATE) -> DataFrame:
 
 
 def _default_rules(w: Warehouse, as_of: dt.date) -> list[DataFrame]:
-    return [w.passport_hits(as_of), w.contract_hits(as_of), w.guessing_hits(as_of)]
+    return [rules.passport_and_contract(w.enriched, as_of), w.guessing_hits(as_of)]
 
 
 def fraud_report(spark: SparkSession, sf_dir: str, as_of=RUN_DATE) -> DataFrame:
