@@ -39,12 +39,18 @@ def _with_reason(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", rejection_reason())
 
 
-def _first_valid_lines(valid: DataFrame) -> DataFrame:
-    """Per transaction_id the valid line with the smallest (load_date, line_no)."""
-    payload = F.struct(*[F.col(c) for c in STAGED_TXN_COLUMNS + ["file_name", "line_no"]])
-    first = (valid.groupBy("transaction_id")
-             .agg(F.min_by(payload, F.struct("load_date", "line_no")).alias("w")))
-    return first.select("w.*")
+def _first_valid_lines(tagged: DataFrame) -> DataFrame:
+    """Per transaction_id the valid line with the smallest (load_date, line_no).
+
+    Validity is part of the ordering (invalid lines sort last) rather than a
+    filter before the aggregation: a filter would be pushed below the parsing
+    projection and parse every line twice.  A winner that is itself invalid
+    means the id has no valid line and is dropped.
+    """
+    payload = F.struct(*[F.col(c) for c in STAGED_TXN_COLUMNS + ["file_name", "line_no", "reason"]])
+    order = F.struct(F.col("reason").isNotNull().alias("invalid"), "load_date", "line_no")
+    first = tagged.groupBy("transaction_id").agg(F.min_by(payload, order).alias("w"))
+    return first.select("w.*").filter(F.col("reason").isNull()).drop("reason")
 
 
 def stage_transactions(lines: DataFrame, earlier_ids: DataFrame | None = None) -> DataFrame:
@@ -55,7 +61,7 @@ def stage_transactions(lines: DataFrame, earlier_ids: DataFrame | None = None) -
     everything staged on earlier dates): ids staged before are then not staged
     again.
     """
-    winners = _first_valid_lines(_with_reason(lines).filter(F.col("reason").isNull()))
+    winners = _first_valid_lines(_with_reason(lines))
     if earlier_ids is not None:
         winners = winners.join(earlier_ids.select("transaction_id"), "transaction_id", "left_anti")
     return winners.select(*STAGED_TXN_COLUMNS)
@@ -70,7 +76,7 @@ def quarantine_transactions(lines: DataFrame, earlier_ids: DataFrame | None = No
     frequent id does not concentrate the join in one task.
     """
     tagged = _with_reason(lines)
-    winners = _first_valid_lines(tagged.filter(F.col("reason").isNull()))
+    winners = _first_valid_lines(tagged)
     if earlier_ids is not None:
         winners = winners.join(earlier_ids.select("transaction_id"), "transaction_id", "left_anti")
     kept = winners.select("file_name", "line_no", F.lit(True).alias("kept"))
