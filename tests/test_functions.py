@@ -1,7 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from ledgerlens.functions import (full_name, load_date_from_file_name, parse_amount, parse_transaction_time,
                                   short_name, stable_uuid, strip_text)
@@ -60,4 +59,3 @@ def test_stable_uuid_is_deterministic_and_distinguishes_null(spark):
     ids = [r[0] for r in df.select(stable_uuid("t", "k", "v")).collect()]
     assert ids[0] == ids[2] and ids[0] != ids[1]
     assert all(len(i) == 36 and i.count("-") == 4 for i in ids)
-    assert F is not None
