@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins from runtime
 # sizes (broadcasting only a side that measured small), splits skewed join
@@ -49,12 +51,25 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def shared_scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh directory under the cluster's shared checkpoint location.
 
-    The location comes from ``spark.checkpoint.dir``; the caller must have set
-    it (tests set one when it is missing).  Each call returns a new sub-path so
-    concurrent or repeated runs never share files.
+    The location comes from ``spark.checkpoint.dir``; without one, a session on
+    a single machine gets a temporary folder, and a cluster an error.  Each call
+    returns a new sub-path so concurrent or repeated runs never share files.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; a shared directory is required")
-    base = base.rstrip("/")
-    return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+        if not re.fullmatch(r"local(\[[^,\]]+(,[^\]]*)?\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; a shared directory is required")
+        base = "file://" + tempfile.mkdtemp(prefix="ledgerlens-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write a table to the shared scratch location and read it back.
+
+    Later stages then read finished files: a lost executor costs a re-read, not
+    a recomputation.  The files stay there, as the returned table reads them.
+    """
+    path = shared_scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
