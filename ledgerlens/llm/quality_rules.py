@@ -146,7 +146,9 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
            | ((F.col("n_words") >= MIN_WORDS) & (
                (F.col("word_distance") > WORD_DISTANCE)
                | (F.col("class_distance") > BOTH_DISTANCES[0]) & (F.col("word_distance") > BOTH_DISTANCES[1]))))
-    return (counted.withColumn("class_distance", class_distance).withColumn("word_distance", word_distance)
-            .withColumn("base_failed", failed)
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    (~F.col("base_failed") & ~far).alias("kept"), "class_distance", "word_distance"))
+    # Written out, as a filter on the verdict would otherwise compute the distances again inside it.
+    return materialize(
+        counted.withColumn("class_distance", class_distance).withColumn("word_distance", word_distance)
+        .withColumn("base_failed", failed)
+        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                    (~F.col("base_failed") & ~far).alias("kept"), "class_distance", "word_distance"), "quality-verdicts")
