@@ -85,7 +85,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column,
     y = rows["label"].to_numpy()
     prior = float(y.mean()) if len(y) else 0.5
     weights = mean = spread = None
-    if 0 < prior < 1:
+    if len(y) and 0 < prior < 1:
         x = np.array(rows["features"].tolist(), np.float64)
         mean, spread = x.mean(0), x.std(0) + 1e-3
         mean[-1], spread[-1] = 0.0, 1.0

@@ -165,7 +165,7 @@ def _linked(prints: np.ndarray, same: np.ndarray, distance: int) -> tuple[np.nda
     n, at, step = len(prints), np.arange(len(prints)), 1
     a, b = np.zeros(0, np.int64), np.zeros(0, np.int64)
     while len(at := at[same[at] >= step]):
-        near = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= distance]
+        near = at[np.bitwise_count((prints[at] ^ prints[at + step]).view(np.uint64)) <= distance]
         a, b = np.concatenate([a, near]), np.concatenate([b, near + step])
         if len(a) > 2_000_000:
             roots = _roots(n, a, b)
