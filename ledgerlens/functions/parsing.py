@@ -10,8 +10,8 @@ from ledgerlens.schemas import AMOUNT_STAGE
 # white space plus the ASCII file/group/record/unit separators.
 _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
-_TS_SHAPE = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
-_PLAIN_DECIMAL = r"^-?\d+(\.\d+)?$"
+_TS_SHAPE = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+_PLAIN_DECIMAL = r"^-?\d+(\.\d+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -46,7 +46,7 @@ def parse_amount(text: Column | str) -> Column:
     digits before the cast; this keeps arbitrarily long inputs exact.
     """
     s = F.regexp_replace(_col(text), r"^([^,]*),", "$1.")
-    cut = F.regexp_replace(s, r"(\.\d{3})\d+$", "$1")
+    cut = F.regexp_replace(s, r"(\.\d{3})\d+\z", "$1")
     cents = F.round(cut.try_cast("decimal(38,3)"), 2)
     ok = s.rlike(_PLAIN_DECIMAL) & (F.abs(cents) < F.lit(100000000))
     return F.when(ok, cents.cast(AMOUNT_STAGE))

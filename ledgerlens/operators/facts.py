@@ -57,28 +57,6 @@ def insert_if_absent(stored: DataFrame, incoming: DataFrame, keys: list[str]) ->
     return incoming.join(stored.select(*keys), keys, "left_anti")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, keys: list[str], update_columns: list[str]) -> DataFrame:
-    """New state of a keyed table: new keys inserted, ``update_columns`` overwritten on a match."""
-    s = stored.select(*[F.col(c).alias(f"s_{c}") for c in stored.columns], F.lit(True).alias("s_in"))
-    i = incoming.select(*[F.col(c).alias(f"i_{c}") for c in incoming.columns], F.lit(True).alias("i_in"))
-    cond = None
-    for k in keys:
-        term = F.col(f"s_{k}") == F.col(f"i_{k}")
-        cond = term if cond is None else cond & term
-    joined = s.join(i, cond, "full_outer")
-    matched = F.col("i_in").isNotNull()
-    out = []
-    for c in stored.columns:
-        if c in keys:
-            out.append(F.coalesce(F.col(f"s_{c}"), F.col(f"i_{c}")).alias(c))
-        elif c in update_columns:
-            out.append(F.when(matched, F.col(f"i_{c}")).otherwise(F.col(f"s_{c}")).alias(c))
-        else:
-            inc = F.col(f"i_{c}") if c in incoming.columns else F.lit(None)
-            out.append(F.when(F.col("s_in").isNotNull(), F.col(f"s_{c}")).otherwise(inc).alias(c))
-    return joined.select(*out)
-
-
 def blacklist_upserts(staged_blacklist: DataFrame) -> DataFrame:
     """Upsert of every date's staged blacklist in date order, computed in one aggregation.
 

@@ -112,7 +112,7 @@ def passport_and_contract(enriched: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def guessing_flags(fact: DataFrame, per_card: bool = True, gap_minutes: int = 20,
-                   success: str = SUCCESS, bucket_seconds: int = 60) -> DataFrame:
+                   success: str = SUCCESS, bucket_seconds: int | None = None) -> DataFrame:
     """Fact rows that end three falling amounts and are followed by a success.
 
     Per card (default) the sequence is ordered by (transaction_date,
@@ -122,6 +122,8 @@ def guessing_flags(fact: DataFrame, per_card: bool = True, gap_minutes: int = 20
     time test is the original's ``t(i) >= t(i-1) - gap``.
     """
     parts = ["card_num"] if per_card else []
+    # A card has few operations a month, so most rows find their neighbours in their own month.
+    bucket_seconds = bucket_seconds or (30 * 86_400 if per_card else 60)
     seq = sequence_neighbours(
         fact.select("transaction_id", "transaction_date", "amount", "card_num", "terminal_id", "oper_result"),
         parts, ["transaction_date", "transaction_id"], "transaction_date",
@@ -138,7 +140,7 @@ def guessing_flags(fact: DataFrame, per_card: bool = True, gap_minutes: int = 20
 
 
 def guessing_rule(fact: DataFrame, lookup: DataFrame, as_of: dt.date, literal: bool = False,
-                  bucket_seconds: int = 60) -> DataFrame:
+                  bucket_seconds: int | None = None) -> DataFrame:
     """Amount guessing with client details; rows without a client link drop."""
     flagged = guessing_flags(fact, per_card=not literal, bucket_seconds=bucket_seconds)
     return _events(flagged.join(lookup, "card_num", "inner"), EVENT_GUESSING, full_name(), as_of,

@@ -43,10 +43,10 @@ def _unchanged(tracked: list[str], left: str, right: str) -> Column:
 
 
 def _guard_unique(df: DataFrame, key: str, partition: list[str], message: str) -> DataFrame:
-    """Fail the job when a batch holds a key twice (checked where the key is emitted)."""
-    n = F.count(F.lit(1)).over(Window.partitionBy(*partition))
-    guarded = F.when(n > 1, F.raise_error(F.concat(F.lit(message), F.col(key).cast("string"))).cast("string"))
-    return df.withColumn(key, F.coalesce(guarded, F.col(key)))
+    """Fail the job when a batch holds a key twice, whichever columns are read later."""
+    repeated = F.raise_error(F.concat(F.lit(message), F.col(key).cast("string"))).cast("boolean")
+    return (df.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*partition)))
+            .filter(F.when(F.col("_rows") > 1, repeated).otherwise(F.lit(True))).drop("_rows"))
 
 
 def history_from_batches(batches: DataFrame, dim: Dimension, batch_col: str = "batch_date") -> DataFrame:
@@ -123,6 +123,15 @@ def versions_as_of(dim_df: DataFrame, moment: dt.datetime) -> DataFrame:
     return dim_df.filter((F.col("effective_from") <= m) & (m < F.col("effective_to")))
 
 
+def as_loaded(dim_df: DataFrame, batch_ts: dt.datetime) -> DataFrame:
+    """The dimension as it stood once the batch of ``batch_ts`` was applied."""
+    ts = F.lit(batch_ts).cast("timestamp_ntz")
+    closed = F.col("effective_to") <= ts
+    return (dim_df.filter(F.col("effective_from") <= ts)
+            .withColumn("deleted_flg", F.when(closed, F.col("deleted_flg")).otherwise(F.lit(0)).cast("int"))
+            .withColumn("effective_to", F.when(closed, F.col("effective_to")).otherwise(open_end())))
+
+
 def consecutive_versions(dim_df: DataFrame, dim: Dimension) -> DataFrame:
     """Each version next to its predecessor's tracked values (``prev_*``), ordered by effective_from."""
     w = Window.partitionBy(dim.key).orderBy("effective_from")

@@ -26,13 +26,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.functions.ids import stable_uuid
 from ledgerlens.operators import checks, facts, report, rules, scd2, staging
-from ledgerlens.plans.model import valid_account_rows, valid_card_rows, valid_client_rows
+from ledgerlens.plans.model import Warehouse, valid_account_rows, valid_card_rows, valid_client_rows
 from ledgerlens.plans.store import Store
 from ledgerlens.schemas import (ACCOUNTS, BLACKLIST_FACT_LIMIT, CARDS, CLIENTS, DIMENSIONS, FACT_BLACKLIST,
                                 FACT_TRANSACTIONS, QUARANTINE, REP_FRAUD, STG_ACCOUNTS, STG_BLACKLIST,
                                 STG_CARDS, STG_CLIENTS, STG_TERMINALS, STG_TRANSACTIONS, TERMINALS,
                                 UNKNOWN_CARD_TRANSACTIONS, Dimension, parse_schema)
-from ledgerlens.sources.feeds import (RawTables, as_date, dated_drop_counts, read_blacklist_rows,
+from ledgerlens.session import materialize
+from ledgerlens.sources.feeds import (RawTables, as_date, dated_drop_counts, load_dates, read_blacklist_rows,
                                       read_terminal_rows, read_transaction_lines, rows_of_date)
 
 STAGING_TABLES = {
@@ -189,11 +190,8 @@ def load_blacklist(store: Store, d: dt.date) -> None:
     store.write_partition("fact_passport_blacklist", "load_date", _key(d), new)
 
 
-def report_for(store: Store, d: dt.date, include_cities: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The fraud report rows for as_of = d over everything loaded through d, and its warnings."""
-    fact = store.read_partitions("fact_transactions", "load_date", FACT_TRANSACTIONS, upto=_key(d))
-    listed = store.read_partitions("fact_passport_blacklist", "load_date", FACT_BLACKLIST, upto=_key(d))
-    dims = {dim.table: read_dimension(store, dim, d) for dim in DIMENSIONS}
+def _report(fact: DataFrame, listed: DataFrame, dims: dict[str, DataFrame], d: dt.date,
+            include_cities: bool = False) -> tuple[DataFrame, DataFrame]:
     lookup = rules.card_lookup(dims["dim_cards"], dims["dim_accounts"], dims["dim_clients"], listed)
     enriched = rules.enrich_transactions(fact, lookup)
     parts = [rules.passport_and_contract(enriched, d), rules.guessing_rule(fact, lookup, d)]
@@ -203,6 +201,13 @@ def report_for(store: Store, d: dt.date, include_cities: bool = False) -> tuple[
     return rep, report.null_contacts(rep).withColumn("report_dt", F.lit(d))
 
 
+def report_for(store: Store, d: dt.date, include_cities: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The fraud report rows for as_of = d over everything loaded through d, and its warnings."""
+    fact = store.read_partitions("fact_transactions", "load_date", FACT_TRANSACTIONS, upto=_key(d))
+    listed = store.read_partitions("fact_passport_blacklist", "load_date", FACT_BLACKLIST, upto=_key(d))
+    return _report(fact, listed, {dim.table: read_dimension(store, dim, d) for dim in DIMENSIONS}, d, include_cities)
+
+
 def write_report(store: Store, d: dt.date) -> None:
     """Write partition report_dt = d of the report and of its contact warnings."""
     rep, warnings = report_for(store, d)
@@ -238,6 +243,43 @@ def daily_load(spark: SparkSession, raw: RawTables, store: Store, load_date, sto
     clear_staging(store)
 
 
+def initial_load(spark: SparkSession, raw: RawTables, store: Store, first: dt.date, last: dt.date) -> None:
+    """Fill an empty warehouse with a range of dates, as loading them one by one would leave it.
+
+    Histories and facts of all dates are built in one pass, in which windows
+    apply each key's dates in order, and written per date; then each date's
+    report is made from the state as of that date.  Constraint findings are
+    recorded by daily loads only.
+    """
+    dates = load_dates(first, last)
+    feeds = {"transactions": raw.txn_feed, "terminals": raw.terminal_feed, "passport_blacklist": raw.blacklist_feed}
+    dated_drop_counts(spark, feeds, dates).collect()  # three rows per date
+    create_tables(store)
+    w = Warehouse(raw, first, last)
+    built = {"dim_terminals": w.dim_terminals, "dim_clients": w.dim_clients, "dim_accounts": w.dim_accounts,
+             "dim_cards": w.dim_cards}
+    run_together(*[lambda t=t: store.write_partition(t, "batch", _key(last), df) for t, df in built.items()])
+    dims = {dim.table: read_dimension(store, dim, last) for dim in DIMENSIONS}
+    staged = materialize(w.staged_transactions, "staged")
+    by_date = {"fact_transactions": facts.fact_transactions(staged, dims["dim_cards"]),
+               "unknown_card_transactions": facts.unknown_card_transactions(staged, dims["dim_cards"]),
+               "fact_passport_blacklist": w.fact_blacklist, "quarantine_transactions": w.quarantined_transactions}
+    by_date = {t: materialize(df, t) for t, df in by_date.items()}
+
+    def load_date(d: dt.date) -> None:
+        for table, df in by_date.items():
+            store.write_partition(table, "load_date", _key(d), df.filter(F.col("load_date") == F.lit(d)))
+        upto = F.col("load_date") <= F.lit(d)
+        batch_ts = dt.datetime.combine(d + dt.timedelta(days=1), dt.time())
+        rep, warnings = _report(by_date["fact_transactions"].filter(upto), by_date["fact_passport_blacklist"].filter(upto),
+                                {t: scd2.as_loaded(df, batch_ts) for t, df in dims.items()}, d)
+        store.write_partition("rep_fraud", "report_dt", _key(d), rep)
+        store.write_partition("report_null_contacts", "report_dt", _key(d), warnings)
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(load_date, dates))
+
+
 def warehouse_tables(store: Store) -> dict[str, DataFrame]:
     """The seven warehouse tables as they stand."""
     out = {dim.table: read_dimension(store, dim) for dim in DIMENSIONS}
@@ -257,6 +299,6 @@ def table_counts(store: Store) -> DataFrame:
     return out
 
 
-__all__ = ["daily_load", "table_counts", "warehouse_tables", "report_for", "create_tables", "clear_staging",
+__all__ = ["daily_load", "initial_load", "table_counts", "warehouse_tables", "report_for", "create_tables", "clear_staging",
            "stage_drops", "stage_operational", "merge_dimension", "load_facts", "load_blacklist",
            "write_report", "StoppedAfter", "STEPS", "QUARANTINE"]

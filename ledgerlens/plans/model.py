@@ -61,17 +61,22 @@ def card_batches(info_cards: DataFrame, first: dt.date, last: dt.date) -> DataFr
 
 
 class Warehouse:
-    """Staging, dimensions and facts after loading ``first``..``last`` in order."""
+    """Staging, dimensions and facts after loading ``first``..``last`` in order.
 
-    def __init__(self, raw: RawTables, first: dt.date = FIRST_LOAD_DATE, last: dt.date = LAST_LOAD_DATE):
+    Without a range, facts and staging cover every load date in the feeds, and
+    the dimensions the configured one.
+    """
+
+    def __init__(self, raw: RawTables, first: dt.date | None = None, last: dt.date | None = None):
         self.raw = raw
-        self.first = first
-        self.last = last
+        self.bounded = first is not None or last is not None
+        self.first = first or FIRST_LOAD_DATE
+        self.last = last or LAST_LOAD_DATE
 
     # Drops and staging -------------------------------------------------
     @cached_property
     def txn_lines(self) -> DataFrame:
-        return read_transaction_lines(self.raw.txn_feed)
+        return self._loaded(read_transaction_lines(self.raw.txn_feed))
 
     @cached_property
     def terminal_rows(self) -> DataFrame:
@@ -92,7 +97,10 @@ class Warehouse:
     @cached_property
     def staged_blacklists(self) -> DataFrame:
         """stage_blacklist of every date, one row per (passport, load_date)."""
-        return staging.stage_blacklist(self.blacklist_rows)
+        return self._loaded(staging.stage_blacklist(self.blacklist_rows))
+
+    def _loaded(self, rows: DataFrame) -> DataFrame:
+        return self._in_range(rows, "load_date") if self.bounded else rows
 
     # Dimensions ----------------------------------------------------------
     def _in_range(self, df: DataFrame, col: str) -> DataFrame:
@@ -127,8 +135,7 @@ class Warehouse:
 
     @cached_property
     def fact_blacklist(self) -> DataFrame:
-        staged = self._in_range(self.staged_blacklists, "load_date")
-        return facts.first_listings(staged)
+        return facts.first_listings(self.staged_blacklists)
 
     # Rule inputs ---------------------------------------------------------
     @cached_property

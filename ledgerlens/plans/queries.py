@@ -21,7 +21,7 @@ from ledgerlens.plans.store import Store
 from ledgerlens.schemas import (ACCOUNTS, CARDS, CLIENTS, FIRST_LOAD_DATE, LAST_LOAD_DATE, QUARANTINE,
                                 TERMINALS)
 from ledgerlens.session import shared_scratch_dir
-from ledgerlens.sources.feeds import (as_date, dated_drop_counts, load_dates, load_raw_tables, read_blacklist_rows,
+from ledgerlens.sources.feeds import (as_date, dated_drop_counts, load_raw_tables, read_blacklist_rows,
                                       read_terminal_rows, read_transaction_lines, rows_of_date)
 
 RUN_DATE = LAST_LOAD_DATE
@@ -171,8 +171,7 @@ def fact_blacklist(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def upsert_blacklist(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Blacklisted passports, last listing's date winning, with first and last load dates."""
-    w = warehouse(spark, sf_dir)
-    return facts.blacklist_upserts(w._in_range(w.staged_blacklists, "load_date"))
+    return facts.blacklist_upserts(warehouse(spark, sf_dir).staged_blacklists)
 
 
 def enrich_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -378,14 +377,16 @@ def _fresh_store(spark: SparkSession) -> Store:
 
 
 def _load_through(spark: SparkSession, raw, store: Store, last: dt.date) -> None:
-    for d in load_dates(FIRST_LOAD_DATE, last):
-        daily.daily_load(spark, raw, store, d)
+    """Bring an empty warehouse to the state after ``last``."""
+    if last >= FIRST_LOAD_DATE:
+        daily.initial_load(spark, raw, store, FIRST_LOAD_DATE, last)
 
 
 def daily_load(spark: SparkSession, sf_dir: str, load_date=FIRST_DATE) -> DataFrame:
     """Load every date before ``load_date`` in order, then ``load_date``; warehouse row counts."""
     raw, store, d = load_raw_tables(spark, sf_dir), _fresh_store(spark), as_date(load_date)
-    _load_through(spark, raw, store, d)
+    _load_through(spark, raw, store, d - dt.timedelta(days=1))
+    daily.daily_load(spark, raw, store, d)
     return daily.table_counts(store)
 
 

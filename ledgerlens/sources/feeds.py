@@ -10,7 +10,7 @@ import datetime as dt
 from dataclasses import dataclass
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerlens.functions.parsing import load_date_from_file_name, parse_amount, parse_transaction_time
 from ledgerlens.schemas import FEED_TEMPLATES, FIRST_LOAD_DATE, LAST_LOAD_DATE, STAMP_FORMAT, TXN_LINES
@@ -113,23 +113,18 @@ def dated_drop_counts(spark: SparkSession, feeds: dict[str, DataFrame],
         counted = part if counted is None else counted.unionByName(part)
     joined = expected.join(counted, "file_name", "left")
     lines = F.coalesce(F.col("lines"), F.lit(0)).cast("bigint")
-    message = F.concat(F.lit("missing drop: feed "), F.col("feed"), F.lit(" for load date "),
-                       F.col("load_date").cast("string"), F.lit(" ("), F.col("file_name"), F.lit(")"))
-    checked = F.when(lines == 0, F.raise_error(message).cast("bigint")).otherwise(lines)
-    return joined.select("feed", "load_date", checked.alias("lines"))
-
-
-def missing_drops(spark: SparkSession, feeds: dict[str, DataFrame], load_date: dt.date | str) -> list[str]:
-    """Names of the feeds with no rows for one date (at most three small values)."""
-    missing = []
-    for feed, rows in feeds.items():
-        if rows_of_date(rows, load_date, feed).limit(1).count() == 0:
-            missing.append(feed)
-    return missing
+    absent = F.when(lines == 0, F.concat(F.lit("feed "), F.col("feed"), F.lit(" for load date "),
+                                         F.col("load_date").cast("string"), F.lit(" ("), F.col("file_name"), F.lit(")")))
+    # Three rows per date: each learns of all missing drops, so that the error names them all.
+    checked = joined.withColumn("absent", F.sort_array(F.collect_list(absent).over(Window.partitionBy())))
+    error = F.raise_error(F.concat(F.lit("missing drop: "), F.array_join("absent", ", "))).cast("boolean")
+    # In a filter, the check also runs when nobody reads the counts.
+    present = F.when(F.size("absent") > 0, error).otherwise(F.lit(True))
+    return checked.filter(present).select("feed", "load_date", lines.alias("lines"))
 
 
 __all__ = [
     "RawTables", "load_raw_tables", "load_dates", "as_date", "drop_file_name",
     "read_transaction_lines", "read_terminal_rows", "read_blacklist_rows",
-    "rows_of_date", "dated_drop_counts", "missing_drops", "TXN_LINES",
+    "rows_of_date", "dated_drop_counts", "TXN_LINES",
 ]

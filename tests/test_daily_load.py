@@ -68,3 +68,10 @@ def test_missing_drop_fails_naming_feed(spark, sf001, tmp_path):
     store = Store(spark, str(tmp_path))
     with pytest.raises(Exception, match="transactions"):
         daily.daily_load(spark, raw, store, dt.date(2021, 4, 2))
+
+
+def test_initial_load_equals_dates_one_by_one(spark, loaded, tmp_path_factory):
+    raw, store = loaded
+    at_once = Store(spark, str(tmp_path_factory.mktemp("at-once")))
+    daily.initial_load(spark, raw, at_once, DATES[0], DATES[-1])
+    assert contents(at_once) == contents(store)
