@@ -90,10 +90,11 @@ def length_limit_findings(txn_lines: DataFrame, terminal_rows: DataFrame, blackl
         "passport_fact": (F.col("passport"), BLACKLIST_FACT_LIMIT)})
     cl = length_findings(staged_clients, "info_clients", F.col("client_id"),
                          {c: (F.col(c), n) for c, n in CLIENT_LIMITS.items()})
+    source = {"account_id": "account", "client_id": "client"}  # findings name the source's columns
     acc = length_findings(staged_accounts, "info_accounts", F.col("account_id"),
-                          {c: (F.col(c), n) for c, n in ACCOUNT_LIMITS.items()})
+                          {source[c]: (F.col(c), n) for c, n in ACCOUNT_LIMITS.items()})
     cards = length_findings(staged_cards, "info_cards", F.col("stored_card_num"),
-                            {c: (F.col(c), n) for c, n in CARD_LIMITS.items()})
+                            {source.get(c, c): (F.col(c), n) for c, n in CARD_LIMITS.items()})
     return _union([txn, term, bl, cl, acc, cards])
 
 

@@ -21,7 +21,7 @@ from ledgerlens.plans.store import Store
 from ledgerlens.schemas import (ACCOUNTS, CARDS, CLIENTS, FIRST_LOAD_DATE, LAST_LOAD_DATE, QUARANTINE,
                                 TERMINALS)
 from ledgerlens.session import shared_scratch_dir
-from ledgerlens.sources.feeds import (as_date, dated_drop_counts, load_raw_tables, read_blacklist_rows,
+from ledgerlens.sources.feeds import (as_date, dated_drop_counts, load_dates, load_raw_tables, read_blacklist_rows,
                                       read_terminal_rows, read_transaction_lines, rows_of_date)
 
 RUN_DATE = LAST_LOAD_DATE
@@ -146,6 +146,14 @@ def terminal_moves(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analytics.terminal_moves(warehouse(spark, sf_dir).dim_terminals)
 
 
+def dimension_change_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Versions each history opened and closed per load date, to watch churn in the source tables."""
+    w = warehouse(spark, sf_dir)
+    dates = spark.createDataFrame([(d,) for d in load_dates(w.first, w.last)], "load_date date")
+    return analytics.dimension_changes({"dim_terminals": w.dim_terminals, "dim_clients": w.dim_clients,
+                                        "dim_accounts": w.dim_accounts, "dim_cards": w.dim_cards}, dates)
+
+
 def card_reassignments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cards moved to another account, and whether the owner stayed the same."""
     w = warehouse(spark, sf_dir)

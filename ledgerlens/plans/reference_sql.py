@@ -287,9 +287,9 @@ len_src AS (
   UNION ALL SELECT 'info_clients', client_id,
          [('client_id', client_id, 10), ('last_name', last_name, 20), ('first_name', first_name, 20),
           ('patronymic', patronymic, 20), ('passport_num', passport_num, 15), ('phone', phone, 16)] FROM day_clients
-  UNION ALL SELECT 'info_accounts', account_id, [('account_id', account_id, 20), ('client_id', client_id, 10)]
+  UNION ALL SELECT 'info_accounts', account_id, [('account', account_id, 20), ('client', client_id, 10)]
          FROM day_accounts
-  UNION ALL SELECT 'info_cards', stored_card_num, [('card_num', card_num, 20), ('account_id', account_id, 20)]
+  UNION ALL SELECT 'info_cards', stored_card_num, [('card_num', card_num, 20), ('account', account_id, 20)]
          FROM day_cards),
 chk_lengths AS (
   SELECT table_name, v[1] AS column_name, row_ref, CAST(length(v[2]) AS INTEGER) AS length
@@ -442,6 +442,16 @@ _FINAL = {
         FROM day_clients WHERE passport_num IS NOT NULL GROUP BY 1 HAVING count(DISTINCT client_id) >= 2""",
     "check_not_null": "SELECT * FROM chk_not_null",
     "check_lengths": "SELECT * FROM chk_lengths",
+    "dimension_change_summary": """
+SELECT d.load_date, t.table_name, count(*) FILTER (WHERE v.effective_from = d.load_date + INTERVAL 1 DAY) AS opened,
+       count(*) FILTER (WHERE v.effective_to = d.load_date + INTERVAL 1 DAY) AS closed
+FROM (SELECT CAST(unnest(generate_series(DATE '2021-03-01', DATE '2021-03-30', INTERVAL 1 DAY)) AS DATE) AS load_date) d
+CROSS JOIN (SELECT unnest(['dim_terminals', 'dim_clients', 'dim_accounts', 'dim_cards']) AS table_name) t
+LEFT JOIN (SELECT 'dim_terminals' AS table_name, effective_from, effective_to FROM dim_terminals
+  UNION ALL SELECT 'dim_clients', effective_from, effective_to FROM dim_clients
+  UNION ALL SELECT 'dim_accounts', effective_from, effective_to FROM dim_accounts
+  UNION ALL SELECT 'dim_cards', effective_from, effective_to FROM dim_cards) v ON v.table_name = t.table_name
+GROUP BY ALL""",
     "check_unique_keys": "SELECT * FROM chk_unique",
     "check_references": "SELECT * FROM chk_refs",
     "check_constraints": """
