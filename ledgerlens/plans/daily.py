@@ -258,7 +258,7 @@ def initial_load(spark: SparkSession, raw: RawTables, store: Store, first: dt.da
     w = Warehouse(raw, first, last)
     built = {"dim_terminals": w.dim_terminals, "dim_clients": w.dim_clients, "dim_accounts": w.dim_accounts,
              "dim_cards": w.dim_cards}
-    run_together(*[lambda t=t: store.write_partition(t, "batch", _key(last), df) for t, df in built.items()])
+    run_together(*[lambda t=t, df=df: store.write_partition(t, "batch", _key(last), df) for t, df in built.items()])
     dims = {dim.table: read_dimension(store, dim, last) for dim in DIMENSIONS}
     staged = materialize(w.staged_transactions, "staged")
     by_date = {"fact_transactions": facts.fact_transactions(staged, dims["dim_cards"]),
