@@ -147,8 +147,10 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, limit
         picked = (taken.join(F.broadcast(gaps), F.col("source").eqNullSafe(F.col("of")))
                   .filter(room & F.col("size").between(1, F.abs("gap")))
                   .groupBy("source").agg(F.max(F.struct("size", "doc_id")).alias("best"), F.first("gap").alias("gap"))
-                  .select(F.col("best.doc_id").alias("fix_id"), F.signum("gap").cast("long").alias("change")))
-        fixed = taken.join(F.broadcast(picked), F.col("doc_id") == F.col("fix_id"), "left").select(
+                  .select(F.col("source").alias("of"), F.col("best.doc_id").alias("fix_id"),
+                          F.signum("gap").cast("long").alias("change")))
+        here = F.col("source").eqNullSafe(F.col("of")) & (F.col("doc_id") == F.col("fix_id"))
+        fixed = taken.join(F.broadcast(picked), here, "left").select(
             "doc_id", "source", "size", (F.col("copies") + F.coalesce("change", F.lit(0))).alias("copies"))
         taken = materialize(fixed.withColumn("copies", F.greatest(F.least("copies", F.lit(limit)), F.lit(0))), "copies")
     return taken.join(goals, F.col("source").eqNullSafe(F.col("of"))).select(
