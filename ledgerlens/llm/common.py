@@ -25,9 +25,16 @@ def texts(docs: DataFrame) -> DataFrame:
 
 def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
-    """``mapInArrow`` with batches bounded in bytes, so that very long texts never pile up in one."""
+    """``mapInArrow`` with batches bounded in bytes, so that very long texts never pile up in one.
+
+    Workers live on between tasks, so each task hands the memory it no longer uses back.
+    """
+    def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from fn(batches)
+        pa.default_memory_pool().release_unused()
+
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    return df.mapInArrow(fn, schema)
+    return df.mapInArrow(released, schema)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

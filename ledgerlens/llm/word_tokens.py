@@ -16,7 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_PIECES = 600_000
+MAX_PIECES = 200_000
+PART_BYTES = 2 << 20
 
 _LOADED: dict[str, "WordTokens"] = {}
 _PLAIN = r"^[\t-\r -~\x{a1}-\x{ff}]*$"
@@ -74,6 +75,9 @@ class WordTokens:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; a null text counts as empty."""
+        if texts.nbytes > PART_BYTES and len(texts) > 1:  # the steps below take many times a text's size
+            half = len(texts) // 2
+            return pa.concat_arrays([self.encode(texts[:half]), self.encode(texts[half:])])
         texts = pc.fill_null(texts, "")
         plain = pc.and_(pc.match_substring_regex(texts, _PLAIN), pc.invert(pc.match_substring(texts, "<|")))
         if pc.all(plain).as_py() or not len(texts):
