@@ -487,8 +487,9 @@ def database_roundtrip(spark: SparkSession, sf_dir: str, load_date=RUN_DATE, url
     before = database.scalar_row(spark, url, f"SELECT COUNT(*) FROM {table}")[0]
     try:
         database.append_all_or_nothing(accounts, url, table, ACCOUNT_LOAD_COLUMNS, ACCOUNT_LOAD_SELECT)
-    except Exception:
-        pass
+    except Exception as error:
+        if "duplicate key value" not in str(error):
+            raise
     else:
         raise RuntimeError("a repeated append was accepted despite the primary key")
     after = database.scalar_row(spark, url, f"SELECT COUNT(*) FROM {table}")[0]
