@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from ledgerlens.functions.parsing import strip_text
-from ledgerlens.schemas import BLACKLIST_STAGE_LIMIT, TERMINAL_LIMITS, TXN_TEXT_LIMIT
+from ledgerlens.schemas import BLACKLIST_STAGE_LIMIT, OPEN_END, TERMINAL_LIMITS, TXN_TEXT_LIMIT
 from ledgerlens.sources.feeds import as_date
 
 TXN_FIELDS = ["transaction_id", "transaction_date", "amount", "card_num", "oper_type",
@@ -187,3 +187,15 @@ def stage_cards(info_cards: DataFrame, load_date: dt.date | str, keep_stored: bo
     """The card snapshot of a load date; card numbers stripped, one row per stored spelling."""
     staged = cards_staged(operational_snapshot(info_cards, "card_num", load_date))
     return staged if keep_stored else staged.drop("stored_card_num")
+
+
+def fill_defaults(rows: DataFrame, schema: T.StructType, run_time: dt.datetime) -> DataFrame:
+    """Rows in the columns of ``schema``; a column they lack takes its declared default.
+
+    Creation and start of validity default to the run time, the end of validity
+    to the open end and the deleted flag to 0; other columns to null.  Columns
+    that are present keep their values, nulls included.
+    """
+    defaults = {"create_dt": run_time, "effective_from": run_time, "effective_to": OPEN_END, "deleted_flg": 0}
+    return rows.select(*[F.col(f.name) if f.name in rows.columns
+                         else F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name) for f in schema])

@@ -13,14 +13,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlens.operators import analytics, checks, facts, report, rules, scd2, staging
+from ledgerlens.functions.ids import stable_uuid
+from ledgerlens.operators import activity, analytics, checks, facts, report, rules, scd2, staging
 from ledgerlens.plans import daily
 from ledgerlens.sources import database
-from ledgerlens.plans.model import Warehouse
+from ledgerlens.plans.model import Warehouse, valid_account_rows
 from ledgerlens.plans.store import Store
-from ledgerlens.schemas import (ACCOUNTS, CARDS, CLIENTS, FIRST_LOAD_DATE, LAST_LOAD_DATE, QUARANTINE,
-                                TERMINALS)
-from ledgerlens.session import shared_scratch_dir
+from ledgerlens.schemas import (ACCOUNTS, CARDS, CLIENTS, DIM_ACCOUNTS, FIRST_LOAD_DATE, LAST_LOAD_DATE, QUARANTINE,
+                                STG_ACCOUNTS, TERMINALS)
+from ledgerlens.session import materialize, shared_scratch_dir
 from ledgerlens.sources.feeds import (as_date, dated_drop_counts, load_dates, load_raw_tables, read_blacklist_rows,
                                       read_terminal_rows, read_transaction_lines, rows_of_date)
 
@@ -278,6 +279,51 @@ def fraud_hits_by_city_day(spark: SparkSession, sf_dir: str, as_of=RUN_DATE) ->
     return report.hits_by_city_day(_all_hits(w, as_date(as_of)), w.dim_terminals)
 
 
+def fraud_report_changes(spark: SparkSession, sf_dir: str, as_of=RUN_DATE) -> DataFrame:
+    """Hits new in a date's report, and hits gone since the report of the day before."""
+    d = as_date(as_of)
+    w = Warehouse(load_raw_tables(spark, sf_dir), FIRST_LOAD_DATE, d)
+    fact, listed = materialize(w.fact_transactions, "fact"), materialize(w.fact_blacklist, "blacklist")
+
+    def hits(day: dt.date) -> DataFrame:
+        loaded = F.col("load_date") <= F.lit(day)
+        cards, accounts, clients = (scd2.as_loaded(dim, dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
+                                    for dim in (w.dim_cards, w.dim_accounts, w.dim_clients))
+        lookup = rules.card_lookup(cards, accounts, clients, listed.filter(loaded))
+        known = fact.filter(loaded)
+        found = rules.passport_and_contract(rules.enrich_transactions(known, lookup), day) \
+            .unionByName(rules.guessing_rule(known, lookup, day), allowMissingColumns=True)
+        return found.select("transaction_id", "rule", "event_dt")
+
+    return activity.changed_hits(hits(d), hits(d - dt.timedelta(days=1)))
+
+
+# Card, terminal and client activity ---------------------------------------------
+
+def card_velocity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each transaction with its card's operations and amount in the last hour and day."""
+    return activity.card_velocity(warehouse(spark, sf_dir).fact_transactions)
+
+
+def cards_exposed_by_terminal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per terminal, how many of its cards were later hit by amount guessing."""
+    w = warehouse(spark, sf_dir)
+    guessed = rules.guessing_flags(w.fact_transactions).join(w.lookup, "card_num", "left_semi")
+    return activity.cards_exposed_by_terminal(w.fact_transactions, guessed)
+
+
+def turnover_by_city_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Successful operations and their amount per day, city and operation type."""
+    w = warehouse(spark, sf_dir)
+    return activity.turnover_by_city_day(w.fact_transactions, w.dim_terminals)
+
+
+def linked_clients(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clients connected through shared passports, accounts or cards, to find possible fraud rings."""
+    w = warehouse(spark, sf_dir)
+    return activity.linked_clients(w.dim_clients, w.dim_accounts, w.dim_cards)
+
+
 # Feed analyses ----------------------------------------------------------------
 
 def late_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -463,6 +509,24 @@ def stage_operational_tables(spark: SparkSession, sf_dir: str, load_date=FIRST_D
     return _staging_counts(store, ["stg_clients", "stg_accounts", "stg_cards"], {})
 
 
+def load_accounts_with_defaults(spark: SparkSession, sf_dir: str, load_date=RUN_DATE,
+                                run_time: dt.datetime | None = None) -> DataFrame:
+    """Load accounts that lack audit or validity columns; the tables' defaults fill them, explicit nulls stay."""
+    store, d = _fresh_store(spark), as_date(load_date)
+    run_time = run_time or dt.datetime.combine(d + dt.timedelta(days=1), dt.time())
+    accounts = stage_accounts(spark, sf_dir, d)
+    version = valid_account_rows(accounts).select(
+        stable_uuid("dim_accounts", "account_id", F.lit(run_time).cast("timestamp_ntz")).alias("uuid"),
+        "account_id", "valid_to", "client_id")
+    store.write_snapshot("stg_accounts", staging.fill_defaults(accounts.drop("create_dt"), STG_ACCOUNTS, run_time))
+    store.write_snapshot("dim_accounts", staging.fill_defaults(version, DIM_ACCOUNTS, run_time))
+    staged = store.read_snapshot("stg_accounts", STG_ACCOUNTS).withColumn("table_name", F.lit("stg_accounts"))
+    stored = store.read_snapshot("dim_accounts", DIM_ACCOUNTS).withColumn("table_name", F.lit("dim_accounts"))
+    return staged.unionByName(stored, allowMissingColumns=True).select(
+        "table_name", "account_id", "valid_to", "client_id", "create_dt", "update_dt", "effective_from",
+        "effective_to", "deleted_flg")
+
+
 # Database round trip ----------------------------------------------------------------
 
 ACCOUNT_TABLE_COLUMNS = ('"account_id" VARCHAR(20) NOT NULL, "valid_to" DATE, "client_id" VARCHAR(1000), '

@@ -440,6 +440,36 @@ _FINAL = {
         SELECT passport_num, count(DISTINCT client_id) AS clients,
                string_agg(DISTINCT client_id, ',' ORDER BY client_id) AS client_ids
         FROM day_clients WHERE passport_num IS NOT NULL GROUP BY 1 HAVING count(DISTINCT client_id) >= 2""",
+    "card_velocity": """
+        SELECT transaction_id, card_num, transaction_date,
+               count(*) OVER h AS ops_1h, CAST(sum(amount) OVER h AS DECIMAL(22,2)) AS amount_1h,
+               count(*) OVER d AS ops_24h, CAST(sum(amount) OVER d AS DECIMAL(22,2)) AS amount_24h
+        FROM fact_txn
+        WINDOW h AS (PARTITION BY card_num ORDER BY transaction_date
+                     RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW),
+               d AS (PARTITION BY card_num ORDER BY transaction_date
+                     RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND CURRENT ROW)""",
+    "cards_exposed_by_terminal": """
+        SELECT f.terminal_id, count(DISTINCT f.card_num) AS cards,
+               count(DISTINCT f.card_num) FILTER (WHERE CAST(f.transaction_date AS DATE) < h.hit_day) AS exposed_cards
+        FROM fact_txn f LEFT JOIN (
+          SELECT card_num, CAST(min(event_dt) AS DATE) AS hit_day
+          FROM r_guessing JOIN fact_txn USING (transaction_id) GROUP BY 1) h USING (card_num)
+        GROUP BY 1""",
+    "turnover_by_city_day": """
+        SELECT CAST(f.transaction_date AS DATE) AS event_date, t.terminal_city, f.oper_type, count(*) AS operations,
+               CAST(sum(f.amount) AS DECIMAL(22,2)) AS amount_total
+        FROM fact_txn f LEFT JOIN dim_terminals t ON t.terminal_id = f.terminal_id
+             AND t.effective_from <= f.load_date + INTERVAL 1 DAY AND f.load_date + INTERVAL 1 DAY < t.effective_to
+        WHERE f.oper_result = 'SUCCESS' GROUP BY ALL""",
+    "load_accounts_with_defaults": """
+        SELECT 'stg_accounts' AS table_name, account_id, valid_to, client_id,
+               TIMESTAMP '2021-03-31 00:00:00' AS create_dt, update_dt, CAST(NULL AS TIMESTAMP) AS effective_from,
+               CAST(NULL AS TIMESTAMP) AS effective_to, CAST(NULL AS INTEGER) AS deleted_flg FROM day_accounts
+        UNION ALL
+        SELECT 'dim_accounts', account_id, valid_to, client_id, NULL, NULL, TIMESTAMP '2021-03-31 00:00:00',
+               TIMESTAMP '2300-12-31 00:00:00', 0 FROM day_accounts
+        WHERE client_id IS NOT NULL AND length(client_id) <= 10 AND length(account_id) <= 20""",
     "check_not_null": "SELECT * FROM chk_not_null",
     "check_lengths": "SELECT * FROM chk_lengths",
     "dimension_change_summary": """
