@@ -1,9 +1,15 @@
 """Pack tokenised documents into fixed windows, next to lexically similar ones.
 
-Documents are encoded into shards of bounded size.  Each shard is an inverted
-index over token ids: a window's first document asks it, by BM25, for the unused
-documents closest to it, which fill the window in turn.  Document frequencies
-are those of the whole corpus; the index of a shard lives in one task.
+Documents are first dealt out by their words: each gets a key, its most telling
+terms among those that many documents share, and the whole corpus is cut along
+the order of keys into groups of bounded size.  So similar documents meet
+wherever they stood in the input, and terms too frequent for one group are
+divided by the next term of the key.
+
+A group is packed in shards.  Each shard is an inverted index over token ids: a
+window's first document asks it, by BM25, for the unused documents closest to
+it, which fill the window in turn.  Document frequencies are those of the whole
+corpus; the index of a shard lives in one task.
 
 A document that outgrows its window goes on in the next one and is its seed, so
 windows are always full.  What is left at the end of a shard is cut into windows
@@ -12,6 +18,7 @@ whose lengths are powers of two.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,62 +32,127 @@ from ledgerlens.session import materialize
 
 VOCABULARY = 1 << 16
 SHARD_TOKENS = 1 << 20
+GROUP_TOKENS = 1 << 22
+KEY_TERMS = 6
+SHARED_BY = 32  # documents that a term of a key is in at least: rarer ones bring too few together
+SAMPLED = 64  # keys looked at for each group, to find where groups begin
 K1, B = 1.2, 0.75
 
-_SHARD = "shard long, doc_ids array<long>, sizes array<int>, ids binary, terms binary, times binary, " \
-         "n_terms array<int>, token_docs binary"
-
 
-def encode_shards(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """One row per shard: its documents' ids and, per document, the distinct ones with their frequencies."""
+def encode_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
+    """One row per document: a number of its own, ``doc_id``, its ``ids`` (16-bit numbers) and how many they are."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, shard = word_tokens(vocabulary), TaskContext.get().partitionId() << 20
+        tokens, row = word_tokens(vocabulary), TaskContext.get().partitionId() << 40
         for batch in batches:
             if not batch.num_rows:
                 continue
             ids = tokens.encode(batch["text"])
             ends = ids.offsets.to_numpy()
-            flat = np.insert(ids.values.to_numpy(), ends[1:], end_id)
+            flat = np.insert(ids.values.to_numpy(), ends[1:], end_id).astype("<u2")
             ends = ends + np.arange(len(ends))
-            cuts = np.flatnonzero(np.diff(ends[:-1] // SHARD_TOKENS, prepend=-1))
-            for first, last in zip(cuts, [*cuts[1:], len(ends) - 1]):
-                sizes, part = np.diff(ends[first:last + 1]), flat[ends[first]:ends[last]]
-                pairs, times = np.unique(np.repeat(np.arange(len(sizes)), sizes) << 16 | part, return_counts=True)
-                terms = (pairs & 0xffff).astype("<u2")
-                yield pa.RecordBatch.from_pylist([{
-                    "shard": shard, "doc_ids": batch["doc_id"][first:last].to_pylist(), "sizes": sizes,
-                    "ids": part.astype("<u2").tobytes(), "terms": terms.tobytes(),
-                    "times": np.minimum(times, 65_535).astype("<u2").tobytes(),
-                    "n_terms": np.bincount(pairs >> 16, minlength=len(sizes)),
-                    "token_docs": np.bincount(terms, minlength=VOCABULARY).astype("<i4").tobytes()}], schema=_ARROW)
-                shard += 1
-
-    return map_batches(texts(docs), encode, _SHARD)
-
-
-_ARROW = pa.schema([("shard", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())),
-                    ("ids", pa.binary()), ("terms", pa.binary()), ("times", pa.binary()),
-                    ("n_terms", pa.list_(pa.int32())), ("token_docs", pa.binary())])
-
-
-def corpus_weights(shards: DataFrame) -> tuple[np.ndarray, float]:
-    """BM25's weight of every token id over all documents, zero from half of them up, and their mean length."""
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            packed = pa.BinaryArray.from_buffers(pa.binary(), batch.num_rows, [
+                None, pa.py_buffer((ends * 2).astype(np.int32)), pa.py_buffer(flat)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row + np.arange(batch.num_rows)), batch["doc_id"], pa.array(np.diff(ends).astype(np.int64)), packed],
+                names=["row", "doc_id", "size", "ids"])
+            row += batch.num_rows
+
+    return map_batches(texts(docs), encode, "row long, doc_id long, size long, ids binary")
+
+
+def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows in turn, about ``SHARD_TOKENS`` ids at a time, with their sizes and joined ids."""
+    held: list[pa.RecordBatch] = []
+    total, shard = 0, 0
+
+    def joined() -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+        rows = held[0] if len(held) == 1 else pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        _, ends, ids = rows["ids"].buffers()
+        ends = np.frombuffer(ends, "<i4")[rows["ids"].offset:][:rows.num_rows + 1]
+        return rows, np.diff(ends) // 2, np.frombuffer(ids, "<u2", (ends[-1] - ends[0]) // 2, ends[0])
+
+    for batch in batches:
+        ends = total + np.cumsum(batch["size"].to_numpy())
+        if not len(ends):
+            continue
+        of = np.concatenate([[total], ends[:-1]]) // SHARD_TOKENS
+        cuts = [0, *(np.flatnonzero(np.diff(of)) + 1), len(of)]
+        for first, last in zip(cuts, cuts[1:]):
+            if held and of[first] != shard:
+                yield joined()
+                held = []
+            shard = of[first]
+            held.append(batch.slice(first, last - first))
+        total = int(ends[-1])
+    if held:
+        yield joined()
+
+
+def document_terms(sizes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids of each document: its index, the id, and how often it occurs."""
+    kind = np.uint32 if len(sizes) <= 1 << 16 else np.int64
+    pairs, times = np.unique(np.repeat(np.arange(len(sizes), dtype=kind) << 16, sizes) | ids, return_counts=True)
+    return (pairs >> 16).astype(np.int64), (pairs & 0xffff).astype(np.int64), times
+
+
+def document_frequencies(encoded: DataFrame) -> np.ndarray:
+    """How many documents each token id occurs in."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(VOCABULARY, np.int64)
-        for batch in batches:
-            for part in batch["token_docs"]:
-                total += np.frombuffer(part.as_py(), "<i4")
+        for _, sizes, ids in shards(batches):
+            total += np.bincount(document_terms(sizes, ids)[1], minlength=VOCABULARY)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["token", "n"])
 
-    docs = np.zeros(VOCABULARY)
-    per_token = map_batches(shards.select("token_docs"), summed, "token long, n long").groupBy("token").agg(F.sum("n"))
+    found = np.zeros(VOCABULARY)
+    per_token = map_batches(encoded.select("size", "ids"), counted, "token long, n long").groupBy("token").agg(F.sum("n"))
     for token, n in per_token.collect():  # at most one row per id of the vocabulary
-        docs[token] = n
-    n, tokens = shards.agg(F.sum(F.size("doc_ids")),
-                           F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()
-    weights = np.log(np.maximum(((n or 0) - docs + 0.5) / (docs + 0.5), 1.0))
-    return weights, (tokens or 0) / max(n or 0, 1)
+        found[token] = n
+    return found
+
+
+def lexical_keys(rows: np.ndarray, sizes: np.ndarray, ids: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A sortable key per document: its heaviest terms, then its row number, which tells copies apart."""
+    doc, terms, times = document_terms(sizes, ids)
+    kept = weights[terms] > 0
+    doc, terms, times = doc[kept], terms[kept], times[kept]
+    order = np.lexsort((-weights[terms] * np.log1p(times), doc))
+    doc, terms = doc[order], terms[order]
+    rank = np.arange(len(doc)) - np.searchsorted(doc, np.arange(len(sizes)))[doc]
+    keys = np.zeros(len(sizes), [("terms", ">u2", KEY_TERMS), ("row", ">u8")])
+    keys["terms"], keys["row"] = VOCABULARY - 1, rows
+    keys["terms"][doc[rank < KEY_TERMS], rank[rank < KEY_TERMS]] = terms[rank < KEY_TERMS]
+    return keys.view(f"V{keys.itemsize}")
+
+
+def with_keys(encoded: DataFrame, weights: np.ndarray, bounds: list[bytes]) -> DataFrame:
+    """Encoded documents with their ``key`` and the number of the ``bounds`` up to it, their ``part``."""
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, sizes, ids in shards(batches):
+            keys = lexical_keys(rows["row"].to_numpy(), sizes, ids, weights).tolist()
+            part = [bisect_right(bounds, key) for key in keys]
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(keys, pa.binary()), pa.array(part, pa.int32())],
+                                             names=[*rows.schema.names, "key", "part"])
+
+    return map_batches(encoded, keyed, "row long, doc_id long, size long, ids binary, key binary, part int")
+
+
+def group_similar(encoded: DataFrame, weights: np.ndarray, n: int, tokens: int) -> DataFrame:
+    """Encoded documents dealt out by key, a partition for each group of about ``GROUP_TOKENS`` ids, in order of keys.
+
+    Groups begin at keys found in a sample that grows with their number, so they
+    are the same whenever the result is computed.
+    """
+    groups, bounds = max(1, round(tokens / GROUP_TOKENS)), []
+    if groups > 1:
+        every = max(1, n // (groups * SAMPLED))
+        sample = with_keys(encoded.filter(F.pmod(F.xxhash64("row"), F.lit(every)) == 0), weights, [])
+        found = sorted((bytes(key), size) for key, size in sample.select("key", "size").collect())
+        ends = np.cumsum([size for _, size in found])
+        if len(found):
+            at = np.searchsorted(ends, ends[-1] * np.arange(1, groups) / groups)
+            bounds = [found[k][0] for k in np.unique(at)]
+    return with_keys(encoded, weights, bounds).repartitionById(len(bounds) + 1, "part").sortWithinPartitions("key")
 
 
 def packing_order(sizes: np.ndarray, terms: np.ndarray, times: np.ndarray, n_terms: np.ndarray,
@@ -143,35 +215,34 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, window: int) -
     piece.  Null texts are documents of the end id alone; repeated rows are
     packed each for itself; an empty table gives no pieces.
     """
-    shards = materialize(encode_shards(docs, vocabulary, end_id), "encoded-shards")
-    weights, mean_size = corpus_weights(shards)
+    encoded = materialize(encode_documents(docs, vocabulary, end_id), "encoded-documents")
+    n, tokens = encoded.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    found, mean_size = document_frequencies(encoded), tokens / max(n, 1)
+    weights = np.log(np.maximum((n - found + 0.5) / (found + 0.5), 1.0))  # zero for terms in half of the documents
+    grouped = group_similar(encoded, np.where(found >= SHARED_BY, weights, 0.0), n, tokens)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                column = lambda name: batch[name][row]
-                sizes = column("sizes").values.to_numpy()
-                ids = np.frombuffer(column("ids").as_buffer(), "<u2")
-                order = np.array(packing_order(
-                    sizes, np.frombuffer(column("terms").as_buffer(), "<u2").astype(np.int64),
-                    np.frombuffer(column("times").as_buffer(), "<u2"), column("n_terms").values.to_numpy(),
-                    weights, mean_size, window))
-                own, ends = np.cumsum(sizes) - sizes, np.cumsum(sizes[order])
-                bounds = window_bounds(int(ends[-1]), window)
-                cuts = np.union1d(bounds, ends)
-                starts, lengths = cuts[:-1], np.diff(cuts)
-                place = np.searchsorted(ends, starts, "right")
-                sequence = np.searchsorted(bounds, starts, "right") - 1
-                doc = order[place]
-                start = starts - (ends - sizes[order])[place]
-                at = np.repeat(own[doc] + start - starts, lengths) + np.arange(len(ids))
-                pieces = pa.BinaryArray.from_buffers(pa.binary(), len(starts), [
-                    None, pa.py_buffer((cuts * 4).astype(np.int32)), pa.py_buffer(ids[at].astype("<u4"))])
-                yield pa.RecordBatch.from_arrays([
-                    column("doc_ids").values.take(pa.array(doc)), pa.array(start), pa.array(lengths),
-                    pa.array(sizes[doc].astype(np.int64)), pa.array((column("shard").as_py() << 20) + sequence),
-                    pa.array(starts - bounds[sequence]), pieces],
-                    names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
-
-    return map_batches(shards.drop("token_docs"), pack,
+        first = TaskContext.get().partitionId() << 20
+        for shard, (rows, sizes, ids) in enumerate(shards(batches), first):
+            doc, terms, times = document_terms(sizes, ids)
+            order = np.array(packing_order(sizes, terms, times, np.bincount(doc, minlength=len(sizes)),
+                                           weights, mean_size, window))
+            own, ends = np.cumsum(sizes) - sizes, np.cumsum(sizes[order])
+            bounds = window_bounds(int(ends[-1]), window)
+            cuts = np.union1d(bounds, ends)
+            starts, lengths = cuts[:-1], np.diff(cuts)
+            place = np.searchsorted(ends, starts, "right")
+            sequence = np.searchsorted(bounds, starts, "right") - 1
+            doc = order[place]
+            start = starts - (ends - sizes[order])[place]
+            at = np.repeat(own[doc] + start - starts, lengths) + np.arange(len(ids))
+            pieces = pa.BinaryArray.from_buffers(pa.binary(), len(starts), [
+                None, pa.py_buffer((cuts * 4).astype(np.int32)), pa.py_buffer(ids[at].astype("<u4"))])
+            yield pa.RecordBatch.from_arrays([
+                rows["doc_id"].take(pa.array(doc)), pa.array(start), pa.array(lengths),
+                pa.array(sizes[doc].astype(np.int64)), pa.array((shard << 20) + sequence),
+                pa.array(starts - bounds[sequence]), pieces],
+                names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+
+    return map_batches(grouped.select("doc_id", "size", "ids"), pack,
                        "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")

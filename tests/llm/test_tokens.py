@@ -88,6 +88,23 @@ def test_packing_prefers_similar_documents():
     assert order[:2] == [0, 3] and sorted(order) == [0, 1, 2, 3]
 
 
+def test_packing_finds_similar_documents_anywhere(spark, vocabularies, monkeypatch):
+    # Made-up texts on 20 subjects, dealt in turn, so that file neighbours never share one.
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 1 << 10)
+    monkeypatch.setattr(packing, "GROUP_TOKENS", 1 << 12)
+    subjects = ["river", "engine", "garden", "doctor", "music", "winter", "market", "castle", "planet", "horse",
+                "bread", "school", "window", "silver", "forest", "camera", "island", "letter", "bridge", "tiger"]
+    rows = [(k, " ".join([subjects[k % 20]] * 9 + [str(k)] * 20)) for k in range(1200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    pieces = packing.pack_documents(table, os.path.join(vocabularies, "word_bpe_49k.json"), end_id=1, window=256)
+    windows = collections.defaultdict(list)
+    for p in pieces.drop("ids").collect():
+        windows[p.sequence_id].append(p.doc_id % 20)
+    same = [max(collections.Counter(w).values()) / len(w) for w in windows.values() if len(w) > 2]
+    assert np.mean(same) > 0.8
+    assert {p.doc_id for p in pieces.select("doc_id").collect()} == set(range(1200))
+
+
 @pytest.mark.parametrize("total", [0, 1, 100, 256, 700])
 def test_window_bounds(total):
     lengths = np.diff(packing.window_bounds(total, 256))
