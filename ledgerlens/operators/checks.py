@@ -4,10 +4,16 @@ Parquet tables do not enforce keys, NOT NULL or lengths, so every staging
 write is preceded by these jobs.  Each returns one row per finding; a clean
 input returns no rows.  ``row_ref`` is ``file_name:line_no`` for drop rows
 and the stored key for operational rows.
+
+The inputs are those of one load date.  With ``by``, the names of columns that all
+of them have, such as the load date, they are those of many: rows are checked
+within each value of these columns, which the findings keep.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerlens.schemas import (ACCOUNT_LIMITS, BLACKLIST_FACT_LIMIT, BLACKLIST_STAGE_LIMIT, CARD_LIMITS,
@@ -22,31 +28,32 @@ def feed_ref() -> Column:
     return F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
 
 
-def null_findings(df: DataFrame, table: str, row_ref: Column, columns: dict[str, Column]) -> DataFrame:
+def null_findings(df: DataFrame, table: str, row_ref: Column, columns: dict[str, Column],
+                  by: Sequence[str] = ()) -> DataFrame:
     """One row per (row, column) whose required value is null; one pass over ``df``."""
     names = F.array(*[F.when(c.isNull(), F.lit(name)) for name, c in columns.items()])
-    return (df.select(row_ref.alias("row_ref"), F.explode(names).alias("column_name"))
+    return (df.select(*by, row_ref.alias("row_ref"), F.explode(names).alias("column_name"))
             .filter(F.col("column_name").isNotNull())
-            .select(F.lit(table).alias("table_name"), "column_name", "row_ref"))
+            .select(*by, F.lit(table).alias("table_name"), "column_name", "row_ref"))
 
 
 def length_findings(df: DataFrame, table: str, row_ref: Column,
-                    columns: dict[str, tuple[Column, int]]) -> DataFrame:
+                    columns: dict[str, tuple[Column, int]], by: Sequence[str] = ()) -> DataFrame:
     """One row per (row, column) whose text is longer than its limit, in characters."""
     over = F.array(*[F.when(F.length(c) > limit, F.struct(F.lit(name).alias("n"), F.length(c).alias("l")))
                      for name, (c, limit) in columns.items()])
-    return (df.select(row_ref.alias("row_ref"), F.explode(over).alias("f"))
+    return (df.select(*by, row_ref.alias("row_ref"), F.explode(over).alias("f"))
             .filter(F.col("f").isNotNull())
-            .select(F.lit(table).alias("table_name"), F.col("f.n").alias("column_name"), "row_ref",
+            .select(*by, F.lit(table).alias("table_name"), F.col("f.n").alias("column_name"), "row_ref",
                     F.col("f.l").cast("int").alias("length")))
 
 
-def repeated_values(df: DataFrame, table: str, column_name: str, value: Column) -> DataFrame:
+def repeated_values(df: DataFrame, table: str, column_name: str, value: Column, by: Sequence[str] = ()) -> DataFrame:
     """Values held by two or more rows; nulls never conflict."""
-    return (df.select(value.alias("v")).filter(F.col("v").isNotNull())
-            .groupBy("v").agg(F.count(F.lit(1)).alias("occurrences"))
+    return (df.select(*by, value.alias("v")).filter(F.col("v").isNotNull())
+            .groupBy(*by, "v").agg(F.count(F.lit(1)).alias("occurrences"))
             .filter(F.col("occurrences") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit(column_name).alias("column_name"),
+            .select(*by, F.lit(table).alias("table_name"), F.lit(column_name).alias("column_name"),
                     F.col("v").cast("string").alias("key_value"), F.col("occurrences").cast("bigint")))
 
 
@@ -58,7 +65,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def not_null_findings(txn_lines: DataFrame, terminal_rows: DataFrame, blacklist_rows: DataFrame,
-                      staged_accounts: DataFrame, staged_cards: DataFrame) -> DataFrame:
+                      staged_accounts: DataFrame, staged_cards: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Missing required values in one date's drops and operational snapshots.
 
     ``staged_cards`` must carry ``stored_card_num``.
@@ -66,68 +73,68 @@ def not_null_findings(txn_lines: DataFrame, terminal_rows: DataFrame, blacklist_
     txn = null_findings(txn_lines, "txn_feed", feed_ref(), {
         "transaction_id": F.col("transaction_id"), "transaction_date": F.col("transaction_date"),
         "amount": F.col("amount"), "card_num": F.col("card_num"), "oper_type": F.col("oper_type"),
-        "oper_result": F.col("oper_result"), "terminal": F.col("terminal_id")})
+        "oper_result": F.col("oper_result"), "terminal": F.col("terminal_id")}, by)
     term = null_findings(terminal_rows, "terminal_feed", feed_ref(),
-                         {c: F.col(c) for c in TERMINAL_LIMITS})
+                         {c: F.col(c) for c in TERMINAL_LIMITS}, by)
     bl = null_findings(blacklist_rows, "blacklist_feed", feed_ref(),
-                       {"date": F.col("blacklist_date"), "passport": F.col("passport")})
-    acc = null_findings(staged_accounts, "info_accounts", F.col("account_id"), {"client": F.col("client_id")})
-    cards = null_findings(staged_cards, "info_cards", F.col("stored_card_num"), {"account": F.col("account_id")})
+                       {"date": F.col("blacklist_date"), "passport": F.col("passport")}, by)
+    acc = null_findings(staged_accounts, "info_accounts", F.col("account_id"), {"client": F.col("client_id")}, by)
+    cards = null_findings(staged_cards, "info_cards", F.col("stored_card_num"), {"account": F.col("account_id")}, by)
     return _union([txn, term, bl, acc, cards])
 
 
 def length_limit_findings(txn_lines: DataFrame, terminal_rows: DataFrame, blacklist_rows: DataFrame,
                           staged_clients: DataFrame, staged_accounts: DataFrame,
-                          staged_cards: DataFrame) -> DataFrame:
+                          staged_cards: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Text longer than the declared column limits in one date's inputs."""
     txn = length_findings(txn_lines, "txn_feed", feed_ref(), {
         "card_num": (F.col("card_num"), TXN_TEXT_LIMIT), "oper_type": (F.col("oper_type"), TXN_TEXT_LIMIT),
-        "oper_result": (F.col("oper_result"), TXN_TEXT_LIMIT), "terminal": (F.col("terminal_id"), TXN_TEXT_LIMIT)})
+        "oper_result": (F.col("oper_result"), TXN_TEXT_LIMIT), "terminal": (F.col("terminal_id"), TXN_TEXT_LIMIT)}, by)
     term = length_findings(terminal_rows, "terminal_feed", feed_ref(),
-                           {c: (F.col(c), n) for c, n in TERMINAL_LIMITS.items()})
+                           {c: (F.col(c), n) for c, n in TERMINAL_LIMITS.items()}, by)
     bl = length_findings(blacklist_rows, "blacklist_feed", feed_ref(), {
         "passport": (F.col("passport"), BLACKLIST_STAGE_LIMIT),
-        "passport_fact": (F.col("passport"), BLACKLIST_FACT_LIMIT)})
+        "passport_fact": (F.col("passport"), BLACKLIST_FACT_LIMIT)}, by)
     cl = length_findings(staged_clients, "info_clients", F.col("client_id"),
-                         {c: (F.col(c), n) for c, n in CLIENT_LIMITS.items()})
+                         {c: (F.col(c), n) for c, n in CLIENT_LIMITS.items()}, by)
     source = {"account_id": "account", "client_id": "client"}  # findings name the source's columns
     acc = length_findings(staged_accounts, "info_accounts", F.col("account_id"),
-                          {source[c]: (F.col(c), n) for c, n in ACCOUNT_LIMITS.items()})
+                          {source[c]: (F.col(c), n) for c, n in ACCOUNT_LIMITS.items()}, by)
     cards = length_findings(staged_cards, "info_cards", F.col("stored_card_num"),
-                            {source.get(c, c): (F.col(c), n) for c, n in CARD_LIMITS.items()})
+                            {source.get(c, c): (F.col(c), n) for c, n in CARD_LIMITS.items()}, by)
     return _union([txn, term, bl, cl, acc, cards])
 
 
 def unique_key_findings(txn_lines: DataFrame, terminal_rows: DataFrame, blacklist_rows: DataFrame,
-                        staged_clients: DataFrame, staged_cards: DataFrame) -> DataFrame:
+                        staged_clients: DataFrame, staged_cards: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Values repeated where a key or unique column forbids it, in one date's inputs."""
     return _union([
-        repeated_values(txn_lines, "txn_feed", "transaction_id", F.col("transaction_id")),
-        repeated_values(terminal_rows, "terminal_feed", "terminal_id", F.col("terminal_id")),
-        repeated_values(blacklist_rows, "blacklist_feed", "passport", F.col("passport")),
-        repeated_values(staged_clients, "info_clients", "passport_num", F.col("passport_num")),
-        repeated_values(staged_cards, "info_cards", "card_num", F.col("card_num")),
+        repeated_values(txn_lines, "txn_feed", "transaction_id", F.col("transaction_id"), by),
+        repeated_values(terminal_rows, "terminal_feed", "terminal_id", F.col("terminal_id"), by),
+        repeated_values(blacklist_rows, "blacklist_feed", "passport", F.col("passport"), by),
+        repeated_values(staged_clients, "info_clients", "passport_num", F.col("passport_num"), by),
+        repeated_values(staged_cards, "info_cards", "card_num", F.col("card_num"), by),
     ])
 
 
-def reference_findings(staged_cards: DataFrame, staged_accounts: DataFrame) -> DataFrame:
+def reference_findings(staged_cards: DataFrame, staged_accounts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Staged cards whose account is not among the staged accounts."""
     return (staged_cards.filter(F.col("account_id").isNotNull())
-            .join(staged_accounts.select("account_id"), "account_id", "left_anti")
-            .select("card_num", "account_id"))
+            .join(staged_accounts.select(*by, "account_id"), [*by, "account_id"], "left_anti")
+            .select(*by, "card_num", "account_id"))
 
 
 def constraint_summary(not_null: DataFrame, unique: DataFrame, lengths: DataFrame,
-                       references: DataFrame) -> DataFrame:
+                       references: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Finding counts per (table, rule, column)."""
     parts = [
-        not_null.select("table_name", F.lit("not_null").alias("rule"), "column_name"),
-        unique.select("table_name", F.lit("unique").alias("rule"), "column_name"),
-        lengths.select("table_name", F.lit("length").alias("rule"), "column_name"),
-        references.select(F.lit("info_cards").alias("table_name"), F.lit("references").alias("rule"),
+        not_null.select(*by, "table_name", F.lit("not_null").alias("rule"), "column_name"),
+        unique.select(*by, "table_name", F.lit("unique").alias("rule"), "column_name"),
+        lengths.select(*by, "table_name", F.lit("length").alias("rule"), "column_name"),
+        references.select(*by, F.lit("info_cards").alias("table_name"), F.lit("references").alias("rule"),
                           F.lit("account").alias("column_name")),
     ]
-    return (_union(parts).groupBy("table_name", "rule", "column_name")
+    return (_union(parts).groupBy(*by, "table_name", "rule", "column_name")
             .agg(F.count(F.lit(1)).cast("bigint").alias("findings")))
 
 

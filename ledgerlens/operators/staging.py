@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from ledgerlens.functions.parsing import strip_text
 from ledgerlens.schemas import BLACKLIST_STAGE_LIMIT, OPEN_END, TERMINAL_LIMITS, TXN_TEXT_LIMIT
@@ -151,6 +151,15 @@ def operational_states_by_date(rows: DataFrame, key: str, first: dt.date, last:
             .select(key, "batch_date", "s.*"))
 
 
+def operational_snapshots(rows: DataFrame, key: str, first: dt.date, last: dt.date) -> DataFrame:
+    """``operational_snapshot`` of every load date from ``first`` to ``last``, one after another, by ``batch_date``."""
+    states = operational_states_by_date(rows, key, first, last)
+    following = F.lead("batch_date").over(Window.partitionBy(key).orderBy("batch_date"))
+    until = F.coalesce(F.date_sub(following, 1), F.lit(last))
+    return (states.withColumn("until", until)
+            .withColumn("batch_date", F.explode(F.sequence("batch_date", "until"))).drop("until"))
+
+
 def clients_staged(snapshot: DataFrame) -> DataFrame:
     """Client snapshot rows with the passport number stripped."""
     return snapshot.withColumn("passport_num", strip_text("passport_num"))

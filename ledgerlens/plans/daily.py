@@ -248,8 +248,8 @@ def initial_load(spark: SparkSession, raw: RawTables, store: Store, first: dt.da
 
     Histories and facts of all dates are built in one pass, in which windows
     apply each key's dates in order, and written per date; then each date's
-    report is made from the state as of that date.  Constraint findings are
-    recorded by daily loads only.
+    report is made from the state as of that date.  The constraint findings of
+    all dates are counted together as well.
     """
     dates = load_dates(first, last)
     feeds = {"transactions": raw.txn_feed, "terminals": raw.terminal_feed, "passport_blacklist": raw.blacklist_feed}
@@ -263,7 +263,8 @@ def initial_load(spark: SparkSession, raw: RawTables, store: Store, first: dt.da
     staged = materialize(w.staged_transactions, "staged")
     by_date = {"fact_transactions": facts.fact_transactions(staged, dims["dim_cards"]),
                "unknown_card_transactions": facts.unknown_card_transactions(staged, dims["dim_cards"]),
-               "fact_passport_blacklist": w.fact_blacklist, "quarantine_transactions": w.quarantined_transactions}
+               "fact_passport_blacklist": w.fact_blacklist, "quarantine_transactions": w.quarantined_transactions,
+               "constraint_findings": w.constraint_findings}
     by_date = {t: materialize(df, t) for t, df in by_date.items()}
 
     def load_date(d: dt.date) -> None:

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ledgerlens.operators import facts, rules, scd2, staging
+from ledgerlens.operators import checks, facts, rules, scd2, staging
 from ledgerlens.schemas import (ACCOUNT_LIMITS, ACCOUNTS, CARD_LIMITS, CARDS, CLIENT_LIMITS, CLIENTS,
                                 FIRST_LOAD_DATE, LAST_LOAD_DATE, TERMINALS)
 from ledgerlens.sources.feeds import (RawTables, read_blacklist_rows, read_terminal_rows,
@@ -99,6 +99,21 @@ class Warehouse:
         """stage_blacklist of every date, one row per (passport, load_date)."""
         return self._loaded(staging.stage_blacklist(self.blacklist_rows))
 
+    @cached_property
+    def constraint_findings(self) -> DataFrame:
+        """Finding counts per load date, table, rule and column, each date's inputs checked by themselves."""
+        by = ["load_date"]
+        drops = [self.txn_lines, *[self._in_range(rows, "load_date") for rows in (self.terminal_rows, self.blacklist_rows)]]
+        clients, accounts, cards = (
+            staged(staging.operational_snapshots(rows, key, self.first, self.last)).withColumnRenamed("batch_date", "load_date")
+            for staged, rows, key in [(staging.clients_staged, self.raw.info_clients, "client_id"),
+                                      (staging.accounts_staged, self.raw.info_accounts, "account"),
+                                      (staging.cards_staged, self.raw.info_cards, "card_num")])
+        return checks.constraint_summary(
+            checks.not_null_findings(*drops, accounts, cards, by), checks.unique_key_findings(*drops, clients, cards, by),
+            checks.length_limit_findings(*drops, clients, accounts, cards, by),
+            checks.reference_findings(cards, accounts, by), by).select("table_name", "rule", "column_name", "findings", "load_date")
+
     def _loaded(self, rows: DataFrame) -> DataFrame:
         return self._in_range(rows, "load_date") if self.bounded else rows
 

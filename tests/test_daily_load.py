@@ -75,3 +75,5 @@ def test_initial_load_equals_dates_one_by_one(spark, loaded, tmp_path_factory):
     at_once = Store(spark, str(tmp_path_factory.mktemp("at-once")))
     daily.initial_load(spark, raw, at_once, DATES[0], DATES[-1])
     assert contents(at_once) == contents(store)
+    one_by_one, together = (bag(s.read_partitions("constraint_findings", "load_date", daily.FINDINGS)) for s in (store, at_once))
+    assert {row[-1] for row in together} == set(DATES) and together == one_by_one
