@@ -32,10 +32,11 @@ def reject_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each group; rows without one go, repeated rows become one."""
-    groups = simhash.near_duplicate_groups(docs, words_each=3, distance=3)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group, the first in the table, whether or not its ``doc_id`` is known or its own."""
+    rows = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicate_groups(rows.select(F.col("row_key").alias("doc_id"), "text"), words_each=3, distance=3)
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("row_key"))
+    return rows.join(first, "row_key", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

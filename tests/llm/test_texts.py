@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlens.llm import mixing, quality_classifier, quality_rules, simhash, spot_signatures, toxicity
 
 
@@ -134,3 +135,12 @@ def test_classifiers_learn_from_labels(spark, docs, no_docs):
     for rows_of in (docs, no_docs):
         assert quality_classifier.quality_scores(rows_of, marks.filter("false"), learn).count() == rows_of.count()
         assert toxicity.toxic_passages(rows_of, model).count() == rows_of.count()
+
+
+def test_near_duplicates_keep_one_row_of_each_group(spark):
+    # Made-up texts, some without an id and two that share one.
+    texts = [" ".join(f"{name}{k}" for k in range(40)) for name in ("red", "green", "blue", "grey", "pink")]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (9, texts[4]), (None, texts[4])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    assert kept.columns == table.columns and sorted(r.text for r in kept.collect()) == sorted(texts)
