@@ -1,10 +1,11 @@
 """A quality classifier learned from trusted positives and unlabelled text.
 
 Clean documents are easy to trust; junk comes in kinds nobody has listed.  So
-the classifier sees positives and a mixture whose labels are hidden, with an
-estimate of the positive share in it, and minimises the non-negative unbiased
-risk: the mixture's loss as negatives, less what its positives contribute, never
-below zero.  Inputs are counts over whole texts; nothing but the text is used.
+the classifier sees trusted positives and a mixture, documents that nobody has
+labelled, and minimises the non-negative unbiased risk: the mixture's loss as
+negatives, less what its positives contribute, never below zero.  Their share is
+estimated by comparing the scores of both.  Inputs are counts over whole texts;
+nothing but the text is used.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from ledgerlens.llm.common import labelled_sample, map_batches, texts
 from ledgerlens.session import materialize
 
 MAX_LABELLED = 20_000
+MAX_MIXTURE = 20_000
+MIN_MIXTURE = 1_000
 SIGNS = b"#$%&*!|<>@=_~^/\\+{}[]().,;:'\"?-"
 
 
@@ -68,33 +71,68 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return w
 
 
+def positive_share(positive: np.ndarray, unlabelled: np.ndarray, doubt: float = 0.1) -> float:
+    """The share of positives in a mixture, from the scores of known positives and of the mixture.
+
+    Above any score lies at least that share of what lies there of the positives,
+    so the least ratio of both tails bounds it.  It is taken where it is least
+    after adding what chance may do to tails of these sizes, with probability
+    ``doubt``.  Without scores of both it is a half.
+    """
+    if not len(positive) or not len(unlabelled):
+        return 0.5
+    cuts = np.unique(positive)
+    above = lambda scores: 1 - np.searchsorted(np.sort(scores), cuts) / len(scores)
+    p, u = above(positive), above(unlabelled)
+    chance = sum(np.sqrt(np.log(4 / doubt) / 2 / len(scores)) for scores in (positive, unlabelled))
+    best = int(np.argmin((u + chance) / p))
+    return float(min(1.0, u[best] / p[best]))
+
+
+def mixture_sample(features: DataFrame, labels: DataFrame, learn_from: Column, limit: int) -> DataFrame:
+    """``known`` (has a label) and ``features`` of at most ``limit`` documents, those without a label first.
+
+    A share of the documents is drawn by hash before labels are looked up.
+    """
+    share = min(1.0, 8 * limit / max(1, features.count()))
+    drawn = F.xxhash64("doc_id", "features")
+    rows = features.filter(learn_from & (F.pmod(drawn, F.lit(1 << 30)) < int(share * (1 << 30))))
+    known = labels.filter("quality in (0, 1)").select("doc_id").distinct().withColumn("known", F.lit(True))
+    return (rows.join(known, "doc_id", "left").select(F.coalesce("known", F.lit(False)).alias("known"), "features")
+            .orderBy("known", F.xxhash64("features"), "features").limit(limit))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column,
                    max_labelled: int = MAX_LABELLED) -> DataFrame:
     """``doc_id`` and ``score``, the chance that a text is of good quality, for every row of ``docs``.
 
-    ``labels`` has ``doc_id`` and ``quality``; only rows where ``learn_from``
-    holds are learned from, at most ``max_labelled``.  Their positives are the
-    trusted ones; all of them together, labels hidden, are the mixture, and the
-    share of positives is its estimated prior.  Without both kinds every score
-    is that share, or a half if nothing is labelled.  A null text is empty.
+    ``labels`` has ``doc_id`` and ``quality``; only documents for which
+    ``learn_from`` holds are learned from.  At most ``max_labelled`` positives are
+    the trusted ones; negative labels aren't used.  The mixture is a sample of at
+    most ``MAX_MIXTURE`` documents without a label.  If fewer than ``MIN_MIXTURE``
+    lack one, labelled documents join it, labels hidden.  Without positives every
+    score is a half.  A null text is empty.
     """
     features = materialize(feature_rows(docs), "quality-features")
-    sample = labelled_sample(labels, "quality", learn_from, max_labelled)
-    rows = features.join(F.broadcast(sample), "doc_id").orderBy("doc_id").limit(2 * max_labelled) \
-        .select("label", "features").toPandas()
-    y = rows["label"].to_numpy()
-    prior = float(y.mean()) if len(y) else 0.5
+    sample = labelled_sample(labels.filter("quality = 1"), "quality", learn_from, max_labelled)
+    table = lambda rows: np.array(rows["features"].tolist(), np.float64)
+    trusted = features.join(F.broadcast(sample), "doc_id").orderBy("doc_id").limit(2 * max_labelled) \
+        .select("features").toPandas()
+    mixture = mixture_sample(features, labels, learn_from, MAX_MIXTURE).toPandas() if len(trusted) else trusted
     weights = mean = spread = None
-    if len(y) and 0 < prior < 1:
-        x = np.array(rows["features"].tolist(), np.float64)
+    if len(trusted) and len(mixture):
+        unlabelled = mixture[~mixture["known"].astype(bool)]
+        x = table(unlabelled if len(unlabelled) >= MIN_MIXTURE else mixture)
         mean, spread = x.mean(0), x.std(0) + 1e-3
         mean[-1], spread[-1] = 0.0, 1.0
-        x = np.clip((x - mean) / spread, -8, 8)
-        weights = fit_positive_unlabelled(x[y == 1], x, prior)
+        x, positive = (np.clip((rows - mean) / spread, -8, 8) for rows in (x, table(trusted)))
+        # Any share ranks documents well enough to estimate it, on those not fitted.
+        first = fit_positive_unlabelled(positive[::2], x[::2], 0.5)
+        weights = fit_positive_unlabelled(positive, x, positive_share(positive[1::2] @ first, x[1::2] @ first))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.full(batch.num_rows, prior)
+            found = np.full(batch.num_rows, 0.5)
             if weights is not None and batch.num_rows:
                 x = batch["features"].flatten().to_numpy().reshape(batch.num_rows, -1)
                 found = 1 / (1 + np.exp(-np.clip(np.clip((x - mean) / spread, -8, 8) @ weights, -30, 30)))

@@ -137,6 +137,24 @@ def test_classifiers_learn_from_labels(spark, docs, no_docs):
         assert toxicity.toxic_passages(rows_of, model).count() == rows_of.count()
 
 
+def test_quality_is_learned_from_positives_and_unlabelled_text(spark):
+    # Made-up texts: a fifth is junk of a kind that no label mentions.
+    rng = random.Random(4)
+    rows = [(k, " ".join(rng.choice(["alpha", "beta", "gamma", "delta"]) + ("=>" if k % 5 == 0 else "")
+                         for _ in range(rng.randrange(40, 80)))) for k in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    marks = spark.createDataFrame([(k, 1) for k in range(1000) if k % 5], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in quality_classifier.quality_scores(table, marks, F.lit(True)).collect()}
+    assert np.mean([(scores[k] >= 0.5) == (k % 5 != 0) for k in range(3000)]) > 0.97
+
+
+@pytest.mark.parametrize("share", [0.2, 0.6, 0.95])
+def test_positive_share_of_a_mixture(share):
+    rng = np.random.default_rng(5)
+    scores = np.concatenate([rng.normal(3, 1, int(8000 * share)), rng.normal(-2, 1, 8000 - int(8000 * share))])
+    assert abs(quality_classifier.positive_share(rng.normal(3, 1, 5000), scores) - share) < 0.04
+
+
 def test_near_duplicates_keep_one_row_of_each_group(spark):
     # Made-up texts, some without an id and two that share one.
     texts = [" ".join(f"{name}{k}" for k in range(40)) for name in ("red", "green", "blue", "grey", "pink")]
