@@ -1,7 +1,8 @@
 """Link tool calls of chats to their results and write each as one canonical JSON line.
 
-Calls and results meet by a hash join on conversation and call identifier.  A
-call may use earlier results by naming them in its arguments, as
+Calls and results meet by a hash join on conversation and call identifier; where
+a chat uses an identifier again, its n-th call meets its n-th result.  A call may
+use earlier results by naming them in its arguments, as
 ``"$result:<identifier>"``; calls are ordered so that each follows those it
 uses.  Arguments are checked against the schema of the tool they are for.
 """
@@ -12,11 +13,12 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerlens.llm.common import map_batches
 from ledgerlens.session import materialize
 
+KEYS = ["conv_id", "call_id", "nth"]
 USED = r'"\$result:([^"\\]+)"'
 _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict,
           "null": type(None)}
@@ -54,23 +56,37 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def used_calls(calls: DataFrame) -> DataFrame:
+    """For each call the calls whose results it uses, as ``uses`` and ``uses_nth``.
+
+    Of a repeated identifier, that is the last call on an earlier turn, or else
+    the first of all.  Results of calls that don't exist are left out.
+    """
+    used = calls.select("conv_id", F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(USED), F.lit(1)))).alias("uses"),
+                        "turn", F.struct("call_id", "nth").alias("user"), F.lit(None).cast("int").alias("made"))
+    made = calls.select("conv_id", F.col("call_id").alias("uses"), "turn", F.lit(None).cast(used.schema["user"].dataType).alias("user"),
+                        F.col("nth").alias("made"))
+    same = Window.partitionBy("conv_id", "uses")
+    earlier = same.orderBy("turn", F.col("made").isNotNull(), "made").rowsBetween(Window.unboundedPreceding, 0)
+    found = F.coalesce(F.max("made").over(earlier), F.min("made").over(same))
+    return (used.unionByName(made).withColumn("uses_nth", found).filter("user is not null and uses_nth is not null")
+            .select("conv_id", "user.*", "uses", "uses_nth"))
+
+
 def order_calls(calls: DataFrame) -> DataFrame:
-    """``conv_id``, ``call_id`` and ``level``: 0 for calls that use no result, else one more than any they use.
+    """``conv_id``, ``call_id``, ``nth`` and ``level``: 0 for calls that use no result, else one more than any they use.
 
     Calls on a circle, and those that use one, have no level.  Results of calls
     that don't exist are no hindrance.  Each round settles one level, over the
     references still open.
     """
-    keys = ["conv_id", "call_id"]
-    used = calls.select(*keys, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(USED), F.lit(1)))).alias("uses"))
-    known = calls.select("conv_id", F.col("call_id").alias("uses"))
-    open_refs = materialize(used.join(known, ["conv_id", "uses"], "left_semi"), "references")
+    keys, uses = KEYS, ["conv_id", "uses", "uses_nth"]
+    open_refs = materialize(used_calls(calls), "references")
     levels = calls.select(*keys).join(open_refs, keys, "left_anti").withColumn("level", F.lit(0))
     waiting, level = materialize(open_refs.select(*keys).distinct(), "waiting"), 0
     while waiting.take(1):
         level += 1
-        open_refs = materialize(open_refs.join(waiting.withColumnRenamed("call_id", "uses"), ["conv_id", "uses"], "left_semi"),
-                                "references")
+        open_refs = materialize(open_refs.join(waiting.toDF(*uses), uses, "left_semi"), "references")
         still = materialize(open_refs.select(*keys).distinct(), "waiting")
         settled = waiting.join(still, keys, "left_anti")
         if not settled.take(1):
@@ -83,18 +99,20 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     """One row per call or unclaimed result, ordered by ``conv_id``, ``level``, ``turn``, ``call_id``.
 
     ``calls``: ``conv_id``, ``call_id``, ``turn``, ``name``, ``arguments`` (JSON
-    text).  ``results``: ``conv_id``, ``call_id``, ``turn``, ``content``.  The
-    first call and the first result of an identifier count; rows without one
-    can't be linked and are left out.  ``status`` is the first that applies of
+    text).  ``results``: ``conv_id``, ``call_id``, ``turn``, ``content``.  Calls
+    and results that share an identifier are numbered by turn, and those of one
+    number belong together; rows without an identifier can't be linked and are
+    left out.  ``status`` is the first that applies of
     ``no call``, ``circular``, ``unknown tool``, ``bad json``, ``bad arguments``,
     ``no result`` and ``linked``; ``errors`` has the details, ``record`` the
     canonical JSON.
     """
-    keys = ["conv_id", "call_id"]
-    first = lambda rows, *columns: (rows.filter("conv_id is not null and call_id is not null").groupBy(*keys)
-                                    .agg(F.min(F.struct("turn", *columns)).alias("first")).select(*keys, "first.*"))
-    calls = materialize(first(calls, "name", "arguments"), "tool-calls")
-    answers = first(results, "content").withColumnRenamed("turn", "result_turn").withColumn("answered", F.lit(True))
+    def numbered(rows: DataFrame, *columns: str) -> DataFrame:
+        nth = F.row_number().over(Window.partitionBy("conv_id", "call_id").orderBy("turn", *columns))
+        return rows.filter("conv_id is not null and call_id is not null").select("conv_id", "call_id", nth.alias("nth"), "turn", *columns)
+
+    keys, calls = KEYS, materialize(numbered(calls, "name", "arguments"), "tool-calls")
+    answers = numbered(results, "content").withColumnRenamed("turn", "result_turn").withColumn("answered", F.lit(True))
     joined = calls.withColumn("called", F.lit(True)).join(answers, keys, "full").join(order_calls(calls), keys, "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

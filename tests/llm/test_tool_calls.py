@@ -15,7 +15,10 @@ def test_calls_are_linked_and_ordered(spark):
     ], "conv_id long, call_id string, turn long, name string, arguments string")
     results = spark.createDataFrame([(1, k, 10, "r") for k in "acdefghz"] + [(2, "a", 1, None)],
                                     "conv_id long, call_id string, turn long, content string")
-    found = {(r.conv_id, r.call_id): r for r in link_tool_calls(calls, results, {"find": SCHEMA}).collect()}
+    rows = link_tool_calls(calls, results, {"find": SCHEMA}).collect()
+    assert [(r.call_id, r.status, r.level) for r in rows if r.turn == 9] == [("a", "no result", 0)]
+    found = {(r.conv_id, r.call_id): r for r in rows if r.turn != 9}
+    assert len(found) == len(rows) - 1
     assert {k[1]: (r.status, r.level) for k, r in found.items() if k[0] == 1} == {
         "a": ("linked", 0), "b": ("no result", 1), "c": ("linked", 2), "d": ("circular", None), "e": ("circular", None),
         "f": ("bad arguments", 0), "g": ("bad json", 0), "h": ("unknown tool", 0), "z": ("no call", None)}
@@ -25,6 +28,19 @@ def test_calls_are_linked_and_ordered(spark):
     assert link_tool_calls(calls.filter("false"), results.filter("false"), {}).count() == 0
 
 
+def test_repeated_identifiers_keep_every_call_and_result(spark):
+    # A chat made up for this test that numbers its calls anew.
+    calls = spark.createDataFrame([(1, "a", 1, "find", '{"q": "x"}'), (1, "b", 3, "find", '{"q": "$result:a"}'),
+                                   (1, "a", 5, "find", '{"q": "$result:b"}'), (1, "b", 7, "find", '{"q": "$result:a"}')],
+                                  "conv_id long, call_id string, turn long, name string, arguments string")
+    results = spark.createDataFrame([(1, "a", 2, "r2"), (1, "b", 4, "r4"), (1, "a", 6, "r6"), (1, "a", 8, "r8")],
+                                    "conv_id long, call_id string, turn long, content string")
+    found = {(r.turn, r.call_id, r.status, r.level, json.loads(r.record)["result"])
+             for r in link_tool_calls(calls, results, {"find": SCHEMA}).collect()}
+    assert found == {(1, "a", "linked", 0, "r2"), (3, "b", "linked", 1, "r4"), (5, "a", "linked", 2, "r6"),
+                     (7, "b", "no result", 3, None), (8, "a", "no call", None, "r8")}
+
+
 def test_schema_errors():
     assert schema_errors({"q": 1, "n": 7}, SCHEMA) == ["n: out of range", "q: not string"]
     assert schema_errors([], SCHEMA) == ["arguments: not object"]
