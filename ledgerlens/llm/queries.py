@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlens.llm import (mixing, packing, quality_classifier, quality_rules, simhash, spot_signatures,
+from ledgerlens.llm import (jaccard_join, mixing, packing, quality_classifier, quality_rules, simhash, spot_signatures,
                             token_counts as counts, token_files, toxicity)
 from ledgerlens.llm.common import id_remainder, read_documents, tokenizer_file
 from ledgerlens.session import shared_scratch_dir
@@ -66,3 +66,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Spot-signature fingerprints per document, and how alike they stay when half the text is replaced."""
     return spot_signatures.fingerprint_edits(read_documents(spark, sf_dir))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing 80% of their distinct five-word shingles."""
+    return jaccard_join.similar_document_groups(read_documents(spark, sf_dir), words_each=5, percent=80)
