@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.llm import (jaccard_join, mixing, packing, quality_classifier, quality_rules, simhash, spot_signatures,
-                            token_counts as counts, token_files, toxicity)
+                            token_alignment, token_counts as counts, token_files, toxicity)
 from ledgerlens.llm.common import id_remainder, read_documents, tokenizer_file
 from ledgerlens.session import shared_scratch_dir
 
@@ -71,3 +71,9 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by sharing 80% of their distinct five-word shingles."""
     return jaccard_join.similar_document_groups(read_documents(spark, sf_dir), words_each=5, percent=80)
+
+
+def aligned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary cut each document, and how usual their token pairs are."""
+    return token_alignment.align_tokens(read_documents(spark, sf_dir), tokenizer_file("byte_bpe_50k.json"),
+                                        tokenizer_file("piece_bpe_32k.model"))
