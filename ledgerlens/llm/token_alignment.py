@@ -34,6 +34,7 @@ from ledgerlens.llm.common import map_batches, texts
 from ledgerlens.llm.word_tokens import byte_letters
 from ledgerlens.session import materialize
 
+BLOCK_BYTES = 4 << 20  # of text; the tables made from it take about 50 times as much
 SPACE = "▁"  # SentencePiece's sign for a space, which no text can hold and be given back unchanged
 _VISIBLE = r"[^\x{01}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 # The split pattern published with this kind of byte-level vocabulary.
@@ -90,6 +91,16 @@ def _summed(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[ends])
 
 
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into rows of about ``BLOCK_BYTES`` of text."""
+    size = pc.binary_length(pc.fill_null(batch["text"], "")).to_numpy().astype(np.int64)
+    block = (np.cumsum(size) - size) // BLOCK_BYTES
+    cuts = [*np.flatnonzero(np.diff(block, prepend=-1)), len(batch)]
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
+
+
 class Block:
     """The words of some texts and their links.
 
@@ -159,10 +170,10 @@ class Block:
         sides = [pc.binary_join(_lists(_summed(new, stops), ids.cast(pa.string())), ",") for ids, new in zip(self.ids, self.new)]
         groups = pc.binary_join_element_wise(*sides, "|")
         of_word = np.bincount(self.links["word"].to_numpy()[at], minlength=len(self.sizes[0]))
-        of_words = pc.binary_join(_lists(of_word, groups), ";")
+        of_words = pc.binary_join(_lists(of_word, groups), ";").to_pylist()
         out = []
         for usable, start, end in zip(self.usable, self.ends[:-1], self.ends[1:]):
-            text = ";".join(of_words.take(pa.array(self.words[start:end])).to_pylist()) if usable else ""
+            text = ";".join([of_words[w] for w in self.words[start:end].tolist()]) if usable else ""
             out.append(hashlib.sha256(text.encode()).hexdigest() if usable else "")
         return out
 
@@ -194,7 +205,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch in batches:
+        for batch in (part for whole in batches for part in _blocks(whole)):
             block, number = Block(batch["text"], files), number + 1
             links, shared = block.count_words(), block.count_words(block.links["shared"].to_numpy(zero_copy_only=False))
             yield _rows(len(batch), block=np.full(len(batch), number), doc_id=batch["doc_id"], text=batch["text"],
