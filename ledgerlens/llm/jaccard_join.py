@@ -303,6 +303,7 @@ def similar_document_groups(docs: DataFrame, words_each: int, percent: int) -> D
         F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
     entries = searched.filter("other IS NULL").drop("other")
     wanted = searched.select("set_id").union(searched.filter("other IS NOT NULL").select("other")).distinct()
+    wanted = materialize(wanted, "compared-ids")  # its size is then known, and a small one is broadcast
     contents = materialize(sets.select("set_id", "ngrams").join(wanted, "set_id", "left_semi")
                            .groupBy("set_id").agg(F.first("ngrams").alias("ngrams")), "compared-sets")
     links = materialize(linked_pairs(pairs, contents, percent), "links")
