@@ -9,17 +9,17 @@ ordered by the n-gram's position in the set.  A set's search of a list ends at
 the first position too late to leave enough shared n-grams, which skips the
 rest of the list.
 
-Many sets can share their rare n-grams: the near copies of one text.  Such a
-long list first links every set to its foremost one, the least changed copy.
-Only sets not yet connected are then compared, block by block.  A set's overlaps
-with all others in a block derive from those of the foremost set: n-grams that
-one has and the other lacks are added or taken off.
+Many sets can share their rare n-grams: the near copies of one text.  So each
+set is first compared with the one ahead of it in most lists, usually a less
+changed copy.  After that only sets not yet connected are compared.  In a long
+list this happens block by block.  There a set's overlaps with all others derive
+from those of the foremost set: n-grams that one has and the other lacks are
+added or taken off.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -146,7 +146,7 @@ def _pairs(position: np.ndarray, size: np.ndarray, left: np.ndarray, percent: in
 
 
 def search_lists(entries: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs ``set_id``, ``other``, and the entries of long lists, whose ``other`` is null.
+    """Sets with an ``other`` ahead of them in a list, and the entries of long lists, whose ``other`` is null.
 
     Lists are dealt out by n-gram and position, so one that fills many tasks is
     split among them.  The lists at a task's ends may go on elsewhere; they are
@@ -176,7 +176,7 @@ def search_lists(entries: DataFrame, percent: int) -> DataFrame:
                 first[:lengths[0]] = foremost[1]
             foremost = int(ngram[-1]), int(first[-1])
             star = every & (first != ids)
-            pairs = np.concatenate([ids[a], ids[star]]), np.concatenate([ids[b], first[star]])
+            pairs = np.concatenate([ids[b], ids[star]]), np.concatenate([ids[a], first[star]])
             nothing = np.zeros(len(pairs[0]), np.int64)
             yield pa.RecordBatch.from_arrays([*[pa.array(nothing)] * 3, *map(pa.array, pairs)], names=names)
             yield pa.RecordBatch.from_arrays([*[pa.array(c[every]) for c in (ngram, position, size, ids)],
@@ -206,8 +206,53 @@ def _overlap(a: np.ndarray, b: np.ndarray) -> int:
     return len(np.intersect1d(a, b, assume_unique=True))
 
 
-def linked_pairs(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+def contents_of(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """``set_id`` and ``ngrams`` of the sets in ``ids``, once each."""
+    ids = materialize(ids.distinct(), "compared-ids")  # its size is then known, and a small one is broadcast
+    return materialize(sets.select("set_id", "ngrams").join(ids, "set_id", "left_semi")
+                       .groupBy("set_id").agg(F.first("ngrams").alias("ngrams")), "compared-sets")
+
+
+def parity_bits(hashes: np.ndarray) -> bytes:
+    """A bit map of 4 to 8 bits an n-gram; a bit tells whether an odd number of n-grams falls on it."""
+    width = 1 << max(3, (4 * len(hashes) - 1).bit_length())
+    return np.packbits(np.bincount(hashes % width, minlength=width) & 1).tobytes()
+
+
+def least_difference(left: bytes, right: bytes) -> int:
+    """At least how many n-grams only one of two sets has, by their bit maps; a longer map is folded onto the shorter."""
+    a, b = sorted([np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)], key=len)
+    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)))).sum())
+
+
+def possible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Of the pairs ``a``, ``b``, those that bit maps, a tenth of the sets' size, don't rule out."""
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, ends = _unpacked(batch["ngrams"])
+            bits = [parity_bits(hashes[i:j]) for i, j in zip(ends[:-1], ends[1:])]
+            yield pa.RecordBatch.from_arrays([batch["set_id"], pa.array(np.diff(ends).astype(np.int64)), pa.array(bits, pa.binary())],
+                                             names=["set_id", "size", "bits"])
+
+    def tested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
+            apart = np.array([least_difference(x, y) for x, y in zip(batch["bits_a"].to_pylist(), batch["bits_b"].to_pylist())], np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * (total - apart) >= 2 * percent * total))
+
+    ids = materialize(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), "compared-ids")
+    maps = map_batches(sets.select("set_id", "ngrams").join(ids, "set_id", "left_semi"), mapped, "set_id long, size long, bits binary")
+    maps = materialize(maps.groupBy("set_id").agg(F.first("size").alias("size"), F.first("bits").alias("bits")), "bit-maps")
+    for key in ("a", "b"):
+        pairs = pairs.join(maps.select(F.col("set_id").alias(key), F.col("size").alias(f"size_{key}"), F.col("bits").alias(f"bits_{key}")), key)
+    return materialize(map_batches(pairs.select("a", "b", "size_a", "size_b", "bits_a", "bits_b"), tested, "a long, b long"), "pairs")
+
+
+def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of the candidate pairs ``a``, ``b``, those whose sets link."""
+    pairs = possible_pairs(pairs, sets, percent)
+    contents = contents_of(sets, pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")))
+
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             (left, i), (right, j) = _unpacked(batch["left"]), _unpacked(batch["right"])
@@ -248,15 +293,22 @@ def block_links(hashes: np.ndarray, ends: np.ndarray, group: np.ndarray, percent
     return out
 
 
-def long_list_links(entries: DataFrame, contents: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def with_component(rows: DataFrame, components: DataFrame, key: str, name: str = "component") -> DataFrame:
+    """``rows`` with the component of the set in column ``key``, which is itself where it has no links."""
+    known = components.select(F.col("node").alias(key), F.col("component").alias("known"))
+    return rows.join(known, key, "left").withColumn(name, F.coalesce("known", key)).drop("known")
+
+
+def long_list_links(entries: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between sets of one long list that are not connected yet."""
-    labelled = entries.join(components.withColumnRenamed("node", "set_id"), "set_id", "left") \
-        .withColumn("component", F.coalesce("component", "set_id"))
+    labelled = with_component(entries, components, "set_id")
     open_lists = labelled.groupBy("ngram").agg(
         F.min("component").alias("least"), F.max("component").alias("most"),
         F.ceil(F.sum("size") / BLOCK).cast("int").alias("parts")).filter("least < most").select("ngram", "parts")
     part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    blocks = (labelled.join(open_lists, "ngram").withColumn("part", part)
+    rows = materialize(labelled.join(open_lists, "ngram").withColumn("part", part), "open-lists")
+    contents = contents_of(sets, rows.select("set_id"))
+    blocks = (rows
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .select("ngram", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
                       "position", "set_id", "component"))
@@ -299,21 +351,20 @@ def similar_document_groups(docs: DataFrame, words_each: int, percent: int) -> D
     """
     sets = materialize(sets_by_rarity(docs, words_each), "ngram-sets")
     searched = materialize(search_lists(index_entries(sets, percent), percent), "candidates")
-    pairs = searched.filter("other IS NOT NULL").select(
-        F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
     entries = searched.filter("other IS NULL").drop("other")
-    wanted = searched.select("set_id").union(searched.filter("other IS NOT NULL").select("other")).distinct()
-    wanted = materialize(wanted, "compared-ids")  # its size is then known, and a small one is broadcast
-    contents = materialize(sets.select("set_id", "ngrams").join(wanted, "set_id", "left_semi")
-                           .groupBy("set_id").agg(F.first("ngrams").alias("ngrams")), "compared-sets")
-    links = materialize(linked_pairs(pairs, contents, percent), "links")
+    pairs = materialize(searched.filter("other IS NOT NULL").groupBy(F.col("set_id").alias("a"), F.col("other").alias("b"))
+                        .agg(F.count("*").alias("lists")), "pairs")
+    nearest = pairs.groupBy("a").agg(F.max_by("b", F.struct("lists", "b")).alias("b"))
+    links = materialize(linked_pairs(nearest, sets, percent), "links")
     components = connected_components(links)
-    more = materialize(long_list_links(entries, contents, components, percent), "links")
+    apart = with_component(with_component(pairs, components, "a", "of_a"), components, "b", "of_b").filter("of_a <> of_b")
+    apart = materialize(apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    more = materialize(linked_pairs(apart, sets, percent).unionByName(
+        long_list_links(entries, sets, components, percent)), "links")
     if not more.isEmpty():
         components = connected_components(links.unionByName(more))
     classes = sets.filter("size > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
-    labelled = classes.join(components.withColumnRenamed("node", "set_id"), "set_id", "left") \
-        .withColumn("component", F.coalesce("component", "set_id"))
+    labelled = with_component(classes, components, "set_id")
     least = labelled.groupBy("component").agg(F.min("first").alias("least"))
     groups = labelled.join(least, "component").select("set_id", "least")
     return sets.join(groups, "set_id", "left").select(
