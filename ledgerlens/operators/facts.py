@@ -18,15 +18,19 @@ def _known_condition(staged: DataFrame, known: DataFrame):
             & (known["known_from"] <= F.date_add(staged["load_date"], 1).cast("timestamp_ntz")))
 
 
+def with_known_card(staged: DataFrame, dim_cards: DataFrame) -> DataFrame:
+    """Rows of ``staged`` whose card had a version by the end of their load date."""
+    known = card_known_from(dim_cards)
+    return staged.join(known, _known_condition(staged, known), "left_semi")
+
+
 def fact_transactions(staged: DataFrame, dim_cards: DataFrame) -> DataFrame:
     """Staged transactions whose card had a version by the end of their load date.
 
     A semi-join against one row per card, so card versions never multiply
     transactions.  The amount widens to decimal(12,2).
     """
-    known = card_known_from(dim_cards)
-    kept = staged.join(known, _known_condition(staged, known), "left_semi")
-    return kept.select(
+    return with_known_card(staged, dim_cards).select(
         stable_uuid("fact_transactions", "transaction_id").alias("uuid"),
         "transaction_id", "transaction_date", F.col("amount").cast(AMOUNT_FACT).alias("amount"),
         "card_num", "terminal_id", "oper_type", "oper_result", "load_date")

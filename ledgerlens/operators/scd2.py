@@ -112,6 +112,23 @@ def merge_batch(stored: DataFrame, batch: DataFrame, dim: Dimension, batch_ts: d
     return history.select(*dim.columns).unionByName(merged.select(*dim.columns))
 
 
+def insert_batches(stored: DataFrame, batches: DataFrame, dim: Dimension, before: dt.datetime) -> DataFrame:
+    """Correct a history for a batch that comes between those already applied to it.
+
+    ``batches`` holds, for the keys that the late batch changes and for no others,
+    their rows ``(key, batch_date, tracked...)`` in that batch and in every applied
+    one after it.  Each of these keys keeps its history up to ``before``, the time of
+    the batch ahead of the late one, and gets the rest from its rows.
+    """
+    key, tracked = dim.key, dim.tracked
+    changed = batches.select(key).distinct()
+    known = as_loaded(stored.join(changed, key, "left_semi"), before)
+    last = current_versions(known).select(key, F.date_sub(F.to_date("effective_from"), 1).alias("batch_date"), *tracked)
+    rebuilt = history_from_batches(last.unionByName(batches.select(key, "batch_date", *tracked)), dim)
+    kept = stored.join(changed, key, "left_anti").unionByName(known.filter(F.col("deleted_flg") != 0))
+    return kept.select(*dim.columns).unionByName(rebuilt)
+
+
 def current_versions(dim_df: DataFrame) -> DataFrame:
     """Versions still in force (deleted_flg 0)."""
     return dim_df.filter(F.col("deleted_flg") == 0)

@@ -14,6 +14,11 @@ Steps for load date d, each reading what the previous one wrote:
 Every write is a new attempt read back only once committed, and every step
 recomputes from the state before d, so re-running a date changes nothing
 and a run stopped after any step can simply be started again.
+
+A date can be loaded after later ones, when its files were late.  Its snapshots
+then go between the stored versions, transactions and passports that it lists
+first move to it, and the reports of all later dates are written again.  The
+drops of later dates are staged again only where they share such rows.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.functions.ids import stable_uuid
 from ledgerlens.operators import checks, facts, report, rules, scd2, staging
-from ledgerlens.plans.model import Warehouse, valid_account_rows, valid_card_rows, valid_client_rows
+from ledgerlens.plans.model import Warehouse, batches_of_keys, valid_account_rows, valid_card_rows, valid_client_rows
 from ledgerlens.plans.store import Store
 from ledgerlens.schemas import (ACCOUNTS, BLACKLIST_FACT_LIMIT, CARDS, CLIENTS, DIMENSIONS, FACT_BLACKLIST,
                                 FACT_TRANSACTIONS, QUARANTINE, REP_FRAUD, STG_ACCOUNTS, STG_BLACKLIST,
@@ -59,6 +64,15 @@ def _key(d: dt.date) -> str:
     return d.isoformat()
 
 
+def _batch_time(d: dt.date) -> dt.datetime:
+    return dt.datetime.combine(d + dt.timedelta(days=1), dt.time())
+
+
+def loaded_dates(store: Store) -> list[dt.date]:
+    """The dates whose load has been finished, ascending."""
+    return [dt.date.fromisoformat(v) for v in store.partitions("rep_fraud", "report_dt")]
+
+
 def run_together(*jobs: Callable[[], object]) -> None:
     """Submit independent Spark jobs from parallel threads; they share the executors.
 
@@ -78,10 +92,12 @@ def create_tables(store: Store) -> None:
 
 
 def read_dimension(store: Store, dim: Dimension, through: dt.date | None = None) -> DataFrame:
-    """A dimension as of the newest batch (on or before ``through``)."""
-    if through is None:
-        return store.latest_partition(dim.table, "batch", dim.schema)
-    return store.latest_partition_before(dim.table, "batch", _key(through + dt.timedelta(days=1)), dim.schema)
+    """A dimension as it stands, or as it stood once the batch of ``through`` was applied.
+
+    The newest snapshot holds the whole history, from which every earlier state follows.
+    """
+    newest = store.latest_partition(dim.table, "batch", dim.schema)
+    return newest if through is None else scd2.as_loaded(newest, _batch_time(through))
 
 
 def staged_ids_before(store: Store, d: dt.date) -> DataFrame:
@@ -156,12 +172,22 @@ def _dimension_batch(store: Store, dim: Dimension) -> DataFrame:
     return valid_card_rows(store.read_snapshot("stg_cards", STG_CARDS))
 
 
-def merge_dimension(store: Store, dim: Dimension, d: dt.date) -> None:
-    """Apply d's staged batch to the dimension state before d; write it as batch d."""
-    before = store.latest_partition_before(dim.table, "batch", _key(d), dim.schema)
-    batch_ts = dt.datetime.combine(d + dt.timedelta(days=1), dt.time())
-    merged = scd2.merge_batch(before, _dimension_batch(store, dim), dim, batch_ts)
-    store.write_partition(dim.table, "batch", _key(d), merged)
+def merge_dimension(raw: RawTables, store: Store, dim: Dimension, d: dt.date) -> None:
+    """Apply d's staged batch to the dimension, also between batches applied before."""
+    batch, before = _dimension_batch(store, dim), d - dt.timedelta(days=1)
+    last = max(store.partitions(dim.table, "batch"), default="")
+    if _key(d) >= last:
+        merged = scd2.merge_batch(read_dimension(store, dim, before), batch, dim, _batch_time(d))
+        store.write_partition(dim.table, "batch", _key(d), merged)
+        return
+    values = [dim.key, *dim.tracked]
+    stored = scd2.current_versions(read_dimension(store, dim, d))
+    keys = materialize(batch.select(*values).exceptAll(stored.select(*values)).select(dim.key).distinct(), "changed-keys")
+    if not keys.isEmpty():
+        dates = [d, *[later for later in loaded_dates(store) if later > d]]
+        rows = batches_of_keys(raw, dim, keys, dates)
+        merged = scd2.insert_batches(read_dimension(store, dim), rows, dim, _batch_time(before))
+        store.write_partition(dim.table, "batch", last, merged)
 
 
 def load_facts(store: Store, d: dt.date) -> None:
@@ -190,6 +216,23 @@ def load_blacklist(store: Store, d: dt.date) -> None:
     store.write_partition("fact_passport_blacklist", "load_date", _key(d), new)
 
 
+def _dates_to_stage_again(store: Store, d: dt.date) -> list[dt.date]:
+    """Later dates holding transactions or passports that d lists first, or whose cards are known only now."""
+    def rows(table: str, schema, **span) -> DataFrame:
+        return store.read_partitions(table, "load_date", schema, **span)
+
+    own, later = {"upto": _key(d), "after": _key(d - dt.timedelta(days=1))}, {"after": _key(d)}
+    unknown = rows("unknown_card_transactions", UNKNOWN_CARD_TRANSACTIONS, **later)
+    ids = [rows("fact_transactions", FACT_TRANSACTIONS, **span).select("transaction_id", "load_date").unionByName(
+        rows("unknown_card_transactions", UNKNOWN_CARD_TRANSACTIONS, **span).select("transaction_id", "load_date"))
+        for span in (later, own)]
+    listed = [rows("fact_passport_blacklist", FACT_BLACKLIST, **span) for span in (later, own)]
+    found = (ids[0].join(ids[1], "transaction_id", "left_semi").select("load_date")
+             .unionByName(listed[0].join(listed[1], "passport", "left_semi").select("load_date"))
+             .unionByName(facts.with_known_card(unknown, read_dimension(store, CARDS)).select("load_date")))
+    return sorted(row.load_date for row in found.distinct().collect())  # a row for each load date at most
+
+
 def _report(fact: DataFrame, listed: DataFrame, dims: dict[str, DataFrame], d: dt.date,
             include_cities: bool = False) -> tuple[DataFrame, DataFrame]:
     lookup = rules.card_lookup(dims["dim_cards"], dims["dim_accounts"], dims["dim_clients"], listed)
@@ -216,7 +259,10 @@ def write_report(store: Store, d: dt.date) -> None:
 
 
 def daily_load(spark: SparkSession, raw: RawTables, store: Store, load_date, stop_after: str | None = None) -> None:
-    """Run the whole load of one date; ``stop_after`` names a step to stop after (see ``STEPS``)."""
+    """Run the whole load of one date; ``stop_after`` names a step to stop after (see ``STEPS``).
+
+    To load a date after later ones, ``raw`` must hold the drops of those as well.
+    """
     d = as_date(load_date)
 
     def done(step: str) -> None:
@@ -230,19 +276,40 @@ def daily_load(spark: SparkSession, raw: RawTables, store: Store, load_date, sto
     if stop_after in {dim.table for dim in DIMENSIONS}:
         # one at a time, so the load can stop between two dimensions
         for dim in DIMENSIONS:
-            merge_dimension(store, dim, d)
+            merge_dimension(raw, store, dim, d)
             done(dim.table)
     else:
-        run_together(*[lambda dim=dim: merge_dimension(store, dim, d) for dim in DIMENSIONS])
+        run_together(*[lambda dim=dim: merge_dimension(raw, store, dim, d) for dim in DIMENSIONS])
     load_facts(store, d)
     done("facts")
     load_blacklist(store, d)
+    later = [other for other in loaded_dates(store) if other > d]
+    for other in _dates_to_stage_again(store, d) if later else []:
+        stage_drops(spark, raw, store, other)
+        load_facts(store, other)
+        load_blacklist(store, other)
     done("blacklist")
-    write_report(store, d)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda other: write_report(store, other), [d, *later]))
     done("report")
     clear_staging(store)
 
 
+def roll_back(store: Store, last_kept: dt.date) -> None:
+    """Undo every load after ``last_kept``, from the stored tables alone; loading can go on with the next date."""
+    key = _key(last_kept)
+    for dim in DIMENSIONS:
+        if max(store.partitions(dim.table, "batch"), default="") > key:
+            store.write_partition(dim.table, "batch", key, read_dimension(store, dim, last_kept))
+    dated = dict.fromkeys(["fact_transactions", "fact_passport_blacklist", "quarantine_transactions",
+                           "unknown_card_transactions", "constraint_findings"], "load_date")
+    batches = {dim.table: "batch" for dim in DIMENSIONS}
+    for table, column in {"rep_fraud": "report_dt", "report_null_contacts": "report_dt", **dated, **batches}.items():
+        for value in store.partitions(table, column):
+            if value > key:
+                store.withdraw_partition(table, column, value)
+
+
 def initial_load(spark: SparkSession, raw: RawTables, store: Store, first: dt.date, last: dt.date) -> None:
     """Fill an empty warehouse with a range of dates, as loading them one by one would leave it.
 
@@ -300,6 +367,6 @@ def table_counts(store: Store) -> DataFrame:
     return out
 
 
-__all__ = ["daily_load", "initial_load", "table_counts", "warehouse_tables", "report_for", "create_tables", "clear_staging",
+__all__ = ["daily_load", "initial_load", "roll_back", "loaded_dates", "table_counts", "warehouse_tables", "report_for", "create_tables", "clear_staging",
            "stage_drops", "stage_operational", "merge_dimension", "load_facts", "load_blacklist",
            "write_report", "StoppedAfter", "STEPS", "QUARANTINE"]

@@ -12,10 +12,11 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ledgerlens.functions.parsing import strip_text
 from ledgerlens.operators import checks, facts, rules, scd2, staging
 from ledgerlens.schemas import (ACCOUNT_LIMITS, ACCOUNTS, CARD_LIMITS, CARDS, CLIENT_LIMITS, CLIENTS,
-                                FIRST_LOAD_DATE, LAST_LOAD_DATE, TERMINALS)
-from ledgerlens.sources.feeds import (RawTables, read_blacklist_rows, read_terminal_rows,
+                                FIRST_LOAD_DATE, LAST_LOAD_DATE, TERMINALS, Dimension)
+from ledgerlens.sources.feeds import (RawTables, drop_file_name, read_blacklist_rows, read_terminal_rows,
                                       read_transaction_lines)
 
 
@@ -55,9 +56,35 @@ def account_batches(info_accounts: DataFrame, first: dt.date, last: dt.date) ->
 
 
 def card_batches(info_cards: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Card snapshot rows per change date, as the daily batches see them."""
+    """Card snapshot rows per change date, as the daily batches see them.
+
+    A number stored in two spellings has its rows of every date, not only those of
+    change dates, so that two rows of one date are noticed.
+    """
+    number = strip_text("card_num")
+    repeated = (info_cards.groupBy(number.alias("number")).agg(F.min("card_num").alias("a"), F.max("card_num").alias("b"))
+                .filter("a <> b").select("number"))
+    once = info_cards.join(repeated, number == F.col("number"), "left_anti")
+    often = info_cards.join(repeated, number == F.col("number"), "left_semi")
     return valid_card_rows(staging.cards_staged(
-        staging.operational_states_by_date(info_cards, "card_num", first, last)))
+        staging.operational_states_by_date(once, "card_num", first, last).unionByName(
+            staging.operational_snapshots(often, "card_num", first, last))))
+
+
+def batches_of_keys(raw: RawTables, dim: Dimension, keys: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Rows ``(key, batch_date, tracked...)`` that the batches of some dates hold for the given keys."""
+    if dim is TERMINALS:
+        names = [drop_file_name("terminals", d) for d in dates]
+        rows = read_terminal_rows(raw.terminal_feed.filter(F.col("file_name").isin(names)))
+        return staging.stage_terminals(rows.join(keys, dim.key, "left_semi")).withColumnRenamed("load_date", "batch_date")
+    rows, key, number, staged, valid = {
+        CLIENTS.table: (raw.info_clients, "client_id", F.col("client_id"), staging.clients_staged, valid_client_rows),
+        ACCOUNTS.table: (raw.info_accounts, "account", F.col("account"), staging.accounts_staged, valid_account_rows),
+        CARDS.table: (raw.info_cards, "card_num", strip_text("card_num"), staging.cards_staged, valid_card_rows)}[dim.table]
+    wanted = keys.select(F.col(dim.key).alias("wanted"))
+    rows = rows.join(wanted, number == F.col("wanted"), "left_semi")
+    daily = staging.operational_snapshots(rows, key, min(dates), max(dates)).filter(F.col("batch_date").isin(dates))
+    return valid(staged(daily))
 
 
 class Warehouse:

@@ -164,8 +164,12 @@ def card_reassignments(spark: SparkSession, sf_dir: str) -> DataFrame:
 # Facts ----------------------------------------------------------------------
 
 def fact_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Staged transactions with a card known by their load date."""
-    return warehouse(spark, sf_dir).fact_transactions
+    """Staged transactions with a card known by their load date; no staged rows or no cards at all is an error."""
+    w = warehouse(spark, sf_dir)
+    for name, rows in {"staging": w.txn_lines, "the card dimension": w.dim_cards}.items():
+        if rows.isEmpty():
+            raise RuntimeError(f"{name} is empty")
+    return w.fact_transactions
 
 
 def unknown_card_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -472,6 +476,31 @@ def restart_after_stop(spark: SparkSession, sf_dir: str, load_date=LAST_LOAD_DAT
     return daily.table_counts(store)
 
 
+def _counts_before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
+    return before.withColumnRenamed("row_count", "rows_before").join(
+        after.withColumnRenamed("row_count", "rows_after"), "table_name")
+
+
+def load_missed_date(spark: SparkSession, sf_dir: str, missed=LAST_LOAD_DATE - dt.timedelta(days=1)) -> DataFrame:
+    """Load all dates but one, then that one; row counts per warehouse table before and after its load."""
+    raw, store, m = load_raw_tables(spark, sf_dir), _fresh_store(spark), as_date(missed)
+    _load_through(spark, raw, store, m - dt.timedelta(days=1))
+    for d in load_dates(m + dt.timedelta(days=1), LAST_LOAD_DATE) if m < LAST_LOAD_DATE else []:
+        daily.daily_load(spark, raw, store, d)
+    before = daily.table_counts(store)
+    daily.daily_load(spark, raw, store, m)
+    return _counts_before_and_after(before, daily.table_counts(store))
+
+
+def roll_back_loads(spark: SparkSession, sf_dir: str, last_kept="2021-03-15") -> DataFrame:
+    """Load all dates, then undo those after ``last_kept``; row counts per warehouse table before and after."""
+    raw, store = load_raw_tables(spark, sf_dir), _fresh_store(spark)
+    _load_through(spark, raw, store, LAST_LOAD_DATE)
+    before = daily.table_counts(store)
+    daily.roll_back(store, as_date(last_kept))
+    return _counts_before_and_after(before, daily.table_counts(store))
+
+
 def _staging_counts(store: Store, tables: list[str], extra: dict[str, DataFrame]) -> DataFrame:
     frames = {t: store.read_snapshot(t, daily.STAGING_TABLES[t]) for t in tables}
     frames.update(extra)

@@ -89,20 +89,26 @@ class Store:
         df.write.parquet(path)
         return path
 
+    def withdraw_partition(self, table: str, key: str, value: str) -> str:
+        """Take one partition out of a table: its newest attempt then holds no files at all."""
+        return self.write_empty_snapshot(f"{table}/{key}={value}")
+
     def partitions(self, table: str, key: str) -> list[str]:
-        """Values of the committed partitions of a table, ascending."""
+        """Values of the committed partitions of a table, ascending, without withdrawn ones."""
         out = []
         for child in self._children(f"{self.root}/{table}"):
-            if child.startswith(f"{key}=") and self._latest_attempt(f"{self.root}/{table}/{child}"):
+            attempt = self._latest_attempt(f"{self.root}/{table}/{child}") if child.startswith(f"{key}=") else None
+            if attempt and self._has_files(attempt):
                 out.append(child[len(key) + 1:])
         return out
 
-    def read_partitions(self, table: str, key: str, schema: T.StructType,
-                        upto: str | None = None, before: str | None = None) -> DataFrame:
-        """Newest committed attempt of each partition, optionally only values <= upto or < before."""
+    def read_partitions(self, table: str, key: str, schema: T.StructType, upto: str | None = None,
+                        before: str | None = None, after: str | None = None) -> DataFrame:
+        """Newest committed attempt of each partition, optionally only values <= upto, < before or > after."""
         paths = []
         for value in self.partitions(table, key):
-            if (upto is not None and value > upto) or (before is not None and value >= before):
+            if (upto is not None and value > upto) or (before is not None and value >= before) \
+                    or (after is not None and value <= after):
                 continue
             paths.append(self._latest_attempt(f"{self.root}/{table}/{key}={value}"))
         return self._read(paths, schema)
