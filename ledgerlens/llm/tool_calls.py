@@ -1,7 +1,8 @@
 """Link tool calls of chats to their results and write each as one canonical JSON line.
 
 Calls and results meet by a hash join on conversation and call identifier; where
-a chat uses an identifier again, its n-th call meets its n-th result.  A call may
+a chat uses an identifier again, a result belongs to the latest call before it
+that has none yet.  A call may
 use earlier results by naming them in its arguments, as
 ``"$result:<identifier>"``; calls are ordered so that each follows those it
 uses.  Arguments are checked against the schema of the tool they are for.
@@ -10,6 +11,7 @@ uses.  Arguments are checked against the schema of the tool they are for.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,9 +33,11 @@ def schema_errors(value: object, schema: dict, where: str = "") -> list[str]:
     """
     if isinstance(value, str) and value.startswith("$result:"):
         return []
-    kind, name = schema.get("type"), where or "arguments"
-    if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return [f"{name}: not {kind}"]
+    kinds, name = schema.get("type", []), where or "arguments"
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, _TYPES[k]) and not (isinstance(value, bool) and k in ("integer", "number"))
+                         for k in kinds):
+        return [f"{name}: not {' or '.join(kinds)}"]
     found = [f"{name}: not allowed"] if "enum" in schema and value not in schema["enum"] else []
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -51,9 +55,55 @@ def schema_errors(value: object, schema: dict, where: str = "") -> list[str]:
     return found
 
 
+def _written_out(text: str) -> str:
+    """Half of a character pair, as cut-off texts end with, written as its escape."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def parse(text: str) -> object:
+    """The value of a JSON text; a ValueError if it isn't one, or is nested too deeply to be read."""
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        return json.loads(text, parse_constant=refuse)
+    except RecursionError:
+        raise ValueError("nested too deeply") from None
+
+
 def canonical(value: object) -> str:
-    """JSON with sorted keys and no spare white space: equal values give equal text."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no spare white space: equal values give equal text.
+
+    A ValueError for numbers that JSON can't hold and values nested too deeply.
+    """
+    try:
+        return _written_out(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+    except RecursionError:
+        raise ValueError("nested too deeply") from None
+
+
+def number_calls(calls: DataFrame, results: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with ``nth``: a call's place among those of its identifier, and for a result that of its call.
+
+    Calls open and results close, like brackets.  Between two results without a
+    call, those at one depth alternate, so a result's call is the row before it.
+    Results without a call have numbers below zero.
+    """
+    same = ["conv_id", "call_id"]
+    calls, results = (rows.filter("conv_id is not null and call_id is not null") for rows in (calls, results))
+    by_turn = Window.partitionBy(*same).orderBy("turn", "name", "arguments")
+    calls = calls.select(*same, F.row_number().over(by_turn).alias("nth"), "turn", "name", "arguments")
+    rows = calls.select(*same, "turn", "nth", F.lit(None).cast("string").alias("content"), F.lit(1).alias("step")).unionByName(
+        results.select(*same, "turn", F.lit(None).cast("int").alias("nth"), "content", F.lit(-1).alias("step")))
+    order = [F.col("turn"), F.col("step").desc(), F.col("nth"), F.col("content")]
+    so_far = Window.partitionBy(*same).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("open", F.sum("step").over(so_far)).withColumn("row", F.row_number().over(
+        Window.partitionBy(*same).orderBy(*order)))
+    rows = rows.withColumn("low", F.least(F.lit(0), F.min("open").over(so_far)))
+    depth = F.col("open") - F.col("low") + F.when(F.col("step") < 0, 1).otherwise(0)
+    rows = rows.withColumn("depth", depth).withColumn("call", F.lag("nth").over(
+        Window.partitionBy(*same, "low", "depth").orderBy("row")))
+    return calls, rows.filter("step < 0").select(*same, F.coalesce("call", -F.col("row")).alias("nth"), "turn", "content")
 
 
 def used_calls(calls: DataFrame) -> DataFrame:
@@ -99,20 +149,16 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     """One row per call or unclaimed result, ordered by ``conv_id``, ``level``, ``turn``, ``call_id``.
 
     ``calls``: ``conv_id``, ``call_id``, ``turn``, ``name``, ``arguments`` (JSON
-    text).  ``results``: ``conv_id``, ``call_id``, ``turn``, ``content``.  Calls
-    and results that share an identifier are numbered by turn, and those of one
-    number belong together; rows without an identifier can't be linked and are
-    left out.  ``status`` is the first that applies of
+    text).  ``results``: ``conv_id``, ``call_id``, ``turn``, ``content``.  A result
+    goes to the latest call of its identifier on its own or an earlier turn that has
+    none yet; rows without an identifier can't be linked and are left out.  ``status`` is the first that applies of
     ``no call``, ``circular``, ``unknown tool``, ``bad json``, ``bad arguments``,
     ``no result`` and ``linked``; ``errors`` has the details, ``record`` the
     canonical JSON.
     """
-    def numbered(rows: DataFrame, *columns: str) -> DataFrame:
-        nth = F.row_number().over(Window.partitionBy("conv_id", "call_id").orderBy("turn", *columns))
-        return rows.filter("conv_id is not null and call_id is not null").select("conv_id", "call_id", nth.alias("nth"), "turn", *columns)
-
-    keys, calls = KEYS, materialize(numbered(calls, "name", "arguments"), "tool-calls")
-    answers = numbered(results, "content").withColumnRenamed("turn", "result_turn").withColumn("answered", F.lit(True))
+    calls, answers = number_calls(calls, results)
+    keys, calls = KEYS, materialize(calls, "tool-calls")
+    answers = answers.withColumnRenamed("turn", "result_turn").withColumn("answered", F.lit(True))
     joined = calls.withColumn("called", F.lit(True)).join(answers, keys, "full").join(order_calls(calls), keys, "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +167,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
             for row in batch.to_pylist():
                 errors, arguments, schema = [], row["arguments"], schemas.get(row["name"])
                 try:
-                    arguments = json.loads(row["arguments"] or "{}")
-                    errors = schema_errors(arguments, schema) if schema else []
+                    value = parse(row["arguments"] or "{}")
+                    canonical(value)
+                    arguments = value
+                    errors = [_written_out(e) for e in schema_errors(value, schema)] if schema else []
                     status = "bad arguments" if errors else "linked" if row["answered"] else "no result"
                 except ValueError as error:
                     status, errors = "bad json", [str(error)]
