@@ -57,6 +57,14 @@ def repeated_values(df: DataFrame, table: str, column_name: str, value: Column,
                     F.col("v").cast("string").alias("key_value"), F.col("occurrences").cast("bigint")))
 
 
+def stored_key_findings(rows: DataFrame, stored: DataFrame, table: str, column_name: str, value: str) -> DataFrame:
+    """Values of a date's rows that ``stored``, one row per value with its ``load_date``, holds already."""
+    found = rows.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").cast("bigint").alias("occurrences"))
+    return found.join(stored.select(value, F.col("load_date").alias("stored_load_date")), value).select(
+        F.lit(table).alias("table_name"), F.lit(column_name).alias("column_name"),
+        F.col(value).cast("string").alias("key_value"), "occurrences", "stored_load_date")
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

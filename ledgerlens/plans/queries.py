@@ -425,6 +425,22 @@ def check_constraints(spark: SparkSession, sf_dir: str, load_date=RUN_DATE) -> D
     return DayInputs(spark, sf_dir, load_date).summary()
 
 
+def check_stored_keys(spark: SparkSession, sf_dir: str, load_date=RUN_DATE) -> DataFrame:
+    """Transaction ids and passports in one date's files that earlier loads have stored.
+
+    Only lines that share an id with the date's files are staged for this.
+    """
+    raw, day = load_raw_tables(spark, sf_dir), DayInputs(spark, sf_dir, load_date)
+    earlier = F.col("load_date") < F.lit(as_date(load_date))
+    ids, passports = day.txn_lines.select("transaction_id").distinct(), day.blacklist_rows.select("passport").distinct()
+    lines = read_transaction_lines(raw.txn_feed).filter(earlier).join(ids, "transaction_id", "left_semi")
+    listed = read_blacklist_rows(raw.blacklist_feed).filter(earlier).join(passports, "passport", "left_semi")
+    return checks.stored_key_findings(
+        day.txn_lines, staging.stage_transactions(lines), "txn_feed", "transaction_id", "transaction_id").unionByName(
+        checks.stored_key_findings(day.blacklist_rows, facts.first_listings(staging.stage_blacklist(listed)),
+                                   "blacklist_feed", "passport", "passport"))
+
+
 # Daily load ------------------------------------------------------------------
 
 FIRST_DATE = FIRST_LOAD_DATE
@@ -589,3 +605,24 @@ def database_roundtrip(spark: SparkSession, sf_dir: str, load_date=RUN_DATE, url
     if after != before:
         raise RuntimeError("a refused append changed the table")
     return database.read_in_ranges(spark, url, table, "create_dt", partitions=4)
+
+
+CLIENT_TEXTS = ["client_id", "last_name", "first_name", "patronymic", "passport_num", "phone"]
+CLIENT_DATES = '"date_of_birth" DATE, "passport_valid_to" DATE, "create_dt" TIMESTAMP, "update_dt" TIMESTAMP'
+CONTACT_COLUMNS = ["phone", "passport_num", "passport_valid_to", "update_dt"]
+
+
+def refresh_client_contacts(spark: SparkSession, sf_dir: str, stored_date=FIRST_LOAD_DATE, load_date=RUN_DATE,
+                            update=tuple(CONTACT_COLUMNS), url: str | None = None) -> DataFrame:
+    """Merge a newer client snapshot into a stored database table, overwriting contact columns only.
+
+    Without ``url`` an embedded in-memory Derby database private to this process is used.
+    """
+    url = url or f"jdbc:derby:memory:ledgerlens_{shared_scratch_dir(spark, 'db').rsplit('-', 1)[-1]};create=true"
+    stored, incoming = stage_clients(spark, sf_dir, stored_date), stage_clients(spark, sf_dir, load_date)
+    work, text = ", ".join([*[f'"{c}" CLOB' for c in CLIENT_TEXTS], CLIENT_DATES]), "VARCHAR(1000)"
+    columns = ", ".join([f'"{CLIENT_TEXTS[0]}" {text} NOT NULL PRIMARY KEY', *[f'"{c}" {text}' for c in CLIENT_TEXTS[1:]], CLIENT_DATES])
+    database.execute(spark, url, f"CREATE TABLE stored_clients ({columns})")
+    for rows in (stored, incoming):
+        database.merge_all_or_nothing(rows, url, "stored_clients", work, "client_id", update, dict.fromkeys(CLIENT_TEXTS, text))
+    return database.read_in_ranges(spark, url, "stored_clients", "create_dt", partitions=4).select(*incoming.columns)

@@ -484,6 +484,15 @@ LEFT JOIN (SELECT 'dim_terminals' AS table_name, effective_from, effective_to FR
 GROUP BY ALL""",
     "check_unique_keys": "SELECT * FROM chk_unique",
     "check_references": "SELECT * FROM chk_refs",
+    "check_stored_keys": """
+        SELECT 'txn_feed' AS table_name, 'transaction_id' AS column_name, CAST(l.transaction_id AS VARCHAR) AS key_value,
+               count(*) AS occurrences, s.load_date AS stored_load_date
+        FROM txn_lines l JOIN stg_txn s USING (transaction_id)
+        WHERE l.load_date = DATE '2021-03-30' AND s.load_date < DATE '2021-03-30' GROUP BY l.transaction_id, s.load_date
+        UNION ALL
+        SELECT 'blacklist_feed', 'passport', r.passport, count(*), b.load_date
+        FROM bl_rows r JOIN fact_bl b USING (passport)
+        WHERE r.load_date = DATE '2021-03-30' AND b.load_date < DATE '2021-03-30' GROUP BY r.passport, b.load_date""",
     "check_constraints": """
         SELECT table_name, rule, column_name, count(*) AS findings FROM (
           SELECT table_name, 'not_null' AS rule, column_name FROM chk_not_null
