@@ -90,27 +90,35 @@ def positive_share(positive: np.ndarray, unlabelled: np.ndarray, doubt: float =
 
 
 def mixture_sample(features: DataFrame, labels: DataFrame, learn_from: Column, limit: int) -> DataFrame:
-    """``known`` (has a label) and ``features`` of at most ``limit`` documents, those without a label first.
+    """``features`` of at most ``limit`` documents without a label, drawn by hash.
 
-    A share of the documents is drawn by hash before labels are looked up.
+    Where fewer than ``MIN_MIXTURE`` lack one, all of them count and labelled
+    documents make up the rest, their labels unseen.
     """
-    share = min(1.0, 8 * limit / max(1, features.count()))
-    drawn = F.xxhash64("doc_id", "features")
-    rows = features.filter(learn_from & (F.pmod(drawn, F.lit(1 << 30)) < int(share * (1 << 30))))
-    known = labels.filter("quality in (0, 1)").select("doc_id").distinct().withColumn("known", F.lit(True))
-    return (rows.join(known, "doc_id", "left").select(F.coalesce("known", F.lit(False)).alias("known"), "features")
-            .orderBy("known", F.xxhash64("features"), "features").limit(limit))
+    known = labels.filter("quality in (0, 1)").select("doc_id").distinct()
+    rows = features.filter(learn_from | F.col("doc_id").isNull())
+
+    def drawn(how: str, n: int, wanted: int) -> DataFrame:
+        """``wanted`` of the n rows with a label (left_semi) or without (left_anti); the join sees few more than these."""
+        share = int(min(1.0, 8 * wanted / max(1, n)) * (1 << 30))
+        few = rows.filter(F.pmod(F.xxhash64("doc_id", "features"), F.lit(1 << 30)) < share)
+        return few.join(known, "doc_id", how).select("features").orderBy(F.xxhash64("features"), "features").limit(wanted)
+
+    total, n = rows.count(), rows.select("doc_id").join(known, "doc_id", "left_anti").count()
+    found = drawn("left_anti", n, limit)
+    missing = min(limit, MIN_MIXTURE) - n
+    return found.unionByName(drawn("left_semi", total - n, missing)) if missing > 0 else found
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column,
-                   max_labelled: int = MAX_LABELLED) -> DataFrame:
+                   max_labelled: int = MAX_LABELLED, max_mixture: int = MAX_MIXTURE) -> DataFrame:
     """``doc_id`` and ``score``, the chance that a text is of good quality, for every row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``quality``; only documents for which
     ``learn_from`` holds are learned from.  At most ``max_labelled`` positives are
     the trusted ones; negative labels aren't used.  The mixture is a sample of at
-    most ``MAX_MIXTURE`` documents without a label.  If fewer than ``MIN_MIXTURE``
-    lack one, labelled documents join it, labels hidden.  Without positives every
+    most ``max_mixture`` documents without a label.  If fewer than ``MIN_MIXTURE``
+    lack one, labelled documents fill it up, labels hidden.  Without positives every
     score is a half.  A null text is empty.
     """
     features = materialize(feature_rows(docs), "quality-features")
@@ -118,11 +126,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column,
     table = lambda rows: np.array(rows["features"].tolist(), np.float64)
     trusted = features.join(F.broadcast(sample), "doc_id").orderBy("doc_id").limit(2 * max_labelled) \
         .select("features").toPandas()
-    mixture = mixture_sample(features, labels, learn_from, MAX_MIXTURE).toPandas() if len(trusted) else trusted
+    mixture = mixture_sample(features, labels, learn_from, max_mixture).toPandas() if len(trusted) else trusted
     weights = mean = spread = None
     if len(trusted) and len(mixture):
-        unlabelled = mixture[~mixture["known"].astype(bool)]
-        x = table(unlabelled if len(unlabelled) >= MIN_MIXTURE else mixture)
+        x = table(mixture)
         mean, spread = x.mean(0), x.std(0) + 1e-3
         mean[-1], spread[-1] = 0.0, 1.0
         x, positive = (np.clip((rows - mean) / spread, -8, 8) for rows in (x, table(trusted)))
