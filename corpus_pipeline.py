@@ -13,38 +13,52 @@ from ledgerlens.llm.common import id_remainder, read_documents, tokenizer_file
 from ledgerlens.session import materialize
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` (or its absence) is in ``ids``."""
-    kept = ids.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+def _numbered(docs: DataFrame, name: str) -> tuple[DataFrame, DataFrame, str]:
+    """``docs`` with a number for each row, the same with that number as ``doc_id``, and the number's column.
+
+    Decisions are then made on rows, whether or not a ``doc_id`` is known or its own.
+    """
+    key = "row_number"
+    while key in docs.columns:
+        key += "_"
+    rows = materialize(docs.withColumn(key, F.monotonically_increasing_id()), name)
+    return rows, rows.withColumn("doc_id", F.col(key)).drop(key), key
+
+
+def _chosen(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose number is a ``doc_id`` of ``ids``, without the number."""
+    return rows.join(ids.select(F.col("doc_id").alias(key)), key, "left_semi").drop(key).select(
+        *[c for c in rows.columns if c != key])
 
 
 def reject_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat themselves or don't look like any language."""
-    return _with_ids(docs, quality_rules.quality_verdicts(docs).filter("kept"))
+    """Drop documents that repeat themselves or don't look like any language; null and empty texts go too."""
+    rows, by_row, key = _numbered(docs, "documents-for-rules")
+    return _chosen(rows, quality_rules.quality_verdicts(by_row).filter("kept"), key)
 
 
 def reject_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, learned from two thirds of the labels, finds likelier bad than good."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scores = quality_classifier.quality_scores(docs, labels, learn_from=id_remainder(3) != 1)
-    return _with_ids(docs, scores.filter("score >= 0.5"))
+    rows, by_row, key = _numbered(docs, "documents-for-classifier")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(id_remainder(3) != 1)
+    labels = rows.select("doc_id", key).join(labels, "doc_id").select(F.col(key).alias("doc_id"), "quality")
+    scores = quality_classifier.quality_scores(by_row, labels, learn_from=F.lit(True))
+    return _chosen(rows, scores.filter("score >= 0.5"), key)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group, the first in the table, whether or not its ``doc_id`` is known or its own."""
-    rows = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered-documents")
-    groups = simhash.near_duplicate_groups(rows.select(F.col("row_key").alias("doc_id"), "text"), words_each=3, distance=3)
-    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("row_key"))
-    return rows.join(first, "row_key", "left_semi").select(*docs.columns)
+    """Keep one document of each group, the first in the table."""
+    rows, by_row, key = _numbered(docs, "documents-for-groups")
+    groups = simhash.near_duplicate_groups(by_row.select("doc_id", "text"), words_each=3, distance=3)
+    return _chosen(rows, groups.filter("doc_id = component_id"), key)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that sources come near their target weights."""
-    copies = mixing.mix_sources(docs, weights=[5, 2, 1], share=1.5, limit=2).groupBy("doc_id").agg(F.max("copies").alias("n"))
-    chosen = copies.filter("n > 0").select(F.col("doc_id").alias("chosen_id"),
-                                           F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("copy"))
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen_id"])).select(*[docs[c] for c in docs.columns])
+    rows, by_row, key = _numbered(docs, "documents-for-mix")
+    copies = mixing.mix_sources(by_row, weights=[5, 2, 1], share=1.5, limit=2).filter("copies > 0")
+    chosen = copies.select(F.col("doc_id").alias(key), F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return rows.join(chosen.select(key), key).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
