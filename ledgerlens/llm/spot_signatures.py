@@ -2,8 +2,10 @@
 
 A spot signature is the chain of content words that follows a common word, such
 as "the" or "und".  Boilerplate has few of them and running text many, so the set
-of a text's signatures tells its content.  Sets are compared by Jaccard
-likeness; sets of very different length can't be alike and aren't compared.
+of a text's signatures tells its content.  The content words themselves are
+signatures too: short texts, and languages without these common words, have few
+chains or none.  Sets are compared by Jaccard likeness; sets of very different
+length can't be alike and aren't compared.
 """
 
 from __future__ import annotations
@@ -24,15 +26,14 @@ ANCHORS = frozenset(
     "de la le les et des un une que est pour dans du sur par "
     "el en y los las se del por con una su al lo".encode().split())
 CHAIN = 3
-FEW = 5
+RANGE_CHARS = 1 << 25  # of text that one range of documents holds on average
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
 def signatures(text: str) -> np.ndarray:
     """The sorted distinct 32-bit signatures of a text.
 
-    A text with fewer than ``FEW`` chains has its single content words as
-    signatures; one without any has a signature of all its characters, and an
+    A text without content words has one signature, of all its characters, and an
     empty text has none.
     """
     words = text.encode().translate(_PLAIN).split()
@@ -41,10 +42,9 @@ def signatures(text: str) -> np.ndarray:
     starts = np.unique(places - np.arange(len(places)))  # the content word after each common one
     starts = starts[starts <= len(content) - CHAIN]
     crc32 = zlib.crc32
-    if len(starts) >= FEW:
-        found = [crc32(b" ".join(content[s:s + CHAIN])) for s in starts.tolist()]
-    else:
-        found = [crc32(w) for w in content] or ([crc32(text.encode())] if text else [])
+    found = [crc32(w) for w in set(content)] + [crc32(b" ".join(content[s:s + CHAIN])) for s in starts.tolist()]
+    if not found and text:
+        found = [crc32(text.encode())]
     return np.unique(np.array(found, np.uint32))
 
 
@@ -106,7 +106,8 @@ def similar_documents(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
 def _order_buckets(docs: DataFrame) -> tuple[np.ndarray, int]:
     """Existing ``doc_id`` values, ascending and ending with the largest, that cut the table evenly."""
-    n = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chars = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n = 4 * max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-chars // RANGE_CHARS // 4))
     cuts, most = docs.agg(F.percentile_approx("doc_id", [k / n for k in range(1, n)], 20 * n), F.max("doc_id")).first()
     return np.unique(np.array([*(cuts or []), *([most] if most is not None else [])], np.int64)), n
 
