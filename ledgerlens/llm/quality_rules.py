@@ -4,7 +4,8 @@ Each text has two histograms: its characters by class, and its words by common
 word.  Both are compared, by Jensen-Shannon distance, with those of whole
 languages, which the corpus itself supplies.  A text is judged by the language
 it is closest to, and only once it is long enough for its histogram to mean
-something.  Everything is built from DataFrame functions.
+something.  Languages without a list of common words are known by the characters
+of their own documents alone.  Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ COMMON_WORDS = {
     "es": "de la que el en y a los se del las un por con no una su para es al lo como más o pero".split(),
 }
 CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{N}", "mark": r"[.,;:'\"!?()-]",
-           "sign": r"[^\p{L}\p{N}\x20\x09-\x0D.,;:'\"!?()-]"}
+           "sign": r"[^\p{L}\p{M}\p{N}\x20\x09-\x0D.,;:'\"!?()-]"}
 
 CLASS_DISTANCE = 0.25
 WORD_DISTANCE = 0.6
@@ -77,11 +78,11 @@ def text_features(docs: DataFrame) -> DataFrame:
         F.array_sort(F.filter(F.transform("words", lambda w: F.lower(w)), lambda w: w.isin(common))).alias("common"))
 
 
-def _bin(p: Column, q: float) -> Column:
+def _bin(p: Column, q: float | Column) -> Column:
     """What one bin adds to the Jensen-Shannon divergence, in bits."""
+    q = F.lit(q)
     m = (p + q) / 2
-    own = F.when(p > 0, p * F.log2(p / m)).otherwise(0.0)
-    return (own + (q * F.log2(q / m) if q > 0 else F.lit(0.0))) / 2
+    return (F.when(p > 0, p * F.log2(p / m)).otherwise(0.0) + F.when(q > 0, q * F.log2(q / m)).otherwise(0.0)) / 2
 
 
 def _shares(rows: DataFrame) -> dict[str, Column]:
@@ -91,12 +92,30 @@ def _shares(rows: DataFrame) -> dict[str, Column]:
     return {**{c: F.col(c) / n for c in CLASSES}, "space": space / n, "lower": lower / n}
 
 
+def _class_sums(rows: DataFrame) -> DataFrame:
+    """Per language: words, characters, and characters of each class over all its documents."""
+    return rows.groupBy("lang").agg(F.sum("n_words").alias("n_words"), F.sum("n_chars").alias("n_chars"),
+                                    *[F.sum(s * F.col("n_chars")).alias(c) for c, s in _shares(rows).items()])
+
+
+def with_own_language(features: DataFrame) -> DataFrame:
+    """Add ``own``: the character classes of the text's language, if that has no list of common words.
+
+    The text itself doesn't count towards it, so junk can't vouch for itself;
+    a language's only document has none.
+    """
+    shares, n = _shares(features), F.col("n_chars")
+    sums = materialize(_class_sums(features.filter(~F.col("lang").isin(list(COMMON_WORDS)))), "language-classes")
+    others = sums.select("lang", F.struct("n_chars", *shares).alias("all"))
+    rest = F.col("all")["n_chars"] - n
+    return features.join(others, "lang", "left").withColumn("own", F.when(rest > 0, F.struct(
+        *[F.greatest((F.col("all")[c] - s * n) / rest, F.lit(0.0)).alias(c) for c, s in shares.items()]))).drop("all")
+
+
 def language_references(features: DataFrame) -> dict[str, tuple[dict[str, float], dict[str, float]]]:
-    """Per language: the shares of character classes and of common words over all its documents."""
+    """Per language with common words: the shares of character classes and of these words over all its documents."""
     rows = features.filter(F.col("lang").isin(list(COMMON_WORDS)))
-    shares = _shares(rows)
-    classes = rows.groupBy("lang").agg(F.sum("n_words").alias("n_words"), F.sum("n_chars").alias("n_chars"),
-                                       *[F.sum(s * F.col("n_chars")).alias(c) for c, s in shares.items()])
+    shares, classes = _shares(rows), _class_sums(rows)
     counts = rows.select("lang", F.explode("common").alias("word")).groupBy("lang", "word").count()
     found = {r["lang"]: r for r in classes.collect() if r["n_words"]}  # one row per language
     out = {lang: ({c: round(r[c] / r["n_chars"], 9) for c in shares}, {}) for lang, r in found.items()}
@@ -126,10 +145,12 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     ``base_failed``: fewer than 10 words, or over a fifth of them in five-word
     windows that repeat.  Otherwise a text is rejected if its character classes,
     from ``MIN_CHARS`` on, or its common words, from ``MIN_WORDS`` on, are too
-    far from every language, or both are rather far.  A corpus without known languages rejects none by
-    distance.  Null texts have no words.
+    far from every language, or both are rather far.  A text in a language without
+    common words is judged by its characters alone, also against the other texts of
+    its language, and not at all if it is the only one.  A corpus without known
+    languages rejects none by distance.  Null texts have no words.
     """
-    features = materialize(text_features(docs), "text-features")
+    features = with_own_language(materialize(text_features(docs), "text-features"))
     references = language_references(features)
     sorted_words = F.col("common")
     distinct = features.withColumn("seen", F.array_distinct("common"))
@@ -139,8 +160,13 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         - F.array_position(sorted_words, w)).cast("double").alias("n"))))
     shares, n_words = _shares(features), F.greatest(F.col("n_words"), F.lit(1))
     least = lambda found: F.least(*found, F.lit(math.inf)) if found else F.lit(0.0)
-    class_distance = least([F.sqrt(sum(_bin(shares[c], q) for c, q in classes.items())) for classes, _ in references.values()])
-    word_distance = least([_word_distance(F.col("counted"), n_words, words) for _, words in references.values()])
+    listed = F.col("lang").isNull() | F.col("lang").isin(list(COMMON_WORDS))
+    distance = lambda classes: F.sqrt(F.greatest(sum(_bin(shares[c], q) for c, q in classes.items()), F.lit(0.0)))
+    class_distance = least([distance(classes) for classes, _ in references.values()])
+    to_own = distance({c: F.col("own")[c] for c in shares})
+    class_distance = F.when(listed, class_distance).when(F.col("own").isNull(), 0.0).otherwise(F.least(class_distance, to_own))
+    word_distance = F.when(listed, least([_word_distance(F.col("counted"), n_words, words)
+                                          for _, words in references.values()])).otherwise(0.0)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     far = (((F.col("n_chars") >= MIN_CHARS) & (F.col("class_distance") > CLASS_DISTANCE))
            | ((F.col("n_words") >= MIN_WORDS) & (
