@@ -65,6 +65,15 @@ def test_fingerprint_edits(docs, no_docs):
     assert spot_signatures.fingerprint_edits(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("chains", [1, 5, 6, 8, 12])
+def test_short_texts_stay_alike_when_half_is_kept(chains):
+    text = " ".join(f"the red{k} green{k} blue{k}" for k in range(chains))
+    other = " ".join(f"the one{k} two{k} three{k}" for k in range(chains))
+    edited = text[:len(text) - len(text) // 2] + other[:len(text) // 2]
+    own, changed, far = (spot_signatures.signatures(t) for t in (text, edited, other))
+    assert spot_signatures.likeness(own, changed) > 0.1 > spot_signatures.likeness(own, far)
+
+
 def test_similar_documents(spark):
     text = [f"the w{k}" for k in range(60)]
     changed = text[:57] + ["the other"] * 3
@@ -91,6 +100,23 @@ def test_quality_counts_equal_brute_force(docs, no_docs):
     assert quality_rules.quality_verdicts(no_docs).count() == 0
 
 
+def test_clean_text_of_other_scripts_is_kept(spark):
+    # Made-up sentences; the junk is made up of signs.
+    rng = random.Random(6)
+    speech = {"en": "The house of the old man was on a hill and it had not been sold for years",
+              "hi": "यह पुराना घर एक पहाड़ी पर था और इसे कई सालों से बेचा नहीं गया था।",
+              "zh": "这座 老房子 在 山上， 多年 来 一直 没有 卖掉。 我们 昨天 去 看了 它， 天气 很 好。"}
+    rows = []
+    for lang, sentence in speech.items():
+        for _ in range(100):
+            rows.append((len(rows), " ".join(w for _ in range(5) for w in rng.sample(sentence.split(), 12)), lang))
+    junk = [(1000 + k, " ".join(rng.choice("{}<>=/|~^") * rng.randrange(2, 6) + str(rng.random()) for _ in range(60)), lang)
+            for k, lang in enumerate(["en", "hi", "zh", None])]
+    one = [(2000, " ".join(f"слово{k}" for k in range(60)), "ru")]
+    found = quality_rules.quality_verdicts(spark.createDataFrame(rows + junk + one, "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in found.filter("not kept").collect()} == {1000, 1001, 1002, 1003}
+
+
 def test_mix_meets_targets(spark, docs, no_docs):
     rows = [(k, " ".join(["w"] * (1 + k * 7 % 90)), f"s{k % 4}" if k % 9 else None) for k in range(600)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -106,10 +132,42 @@ def test_mix_meets_targets(spark, docs, no_docs):
     assert mixing.mix_sources(docs, [5, 2, 1]).count() == docs.count() and mixing.mix_sources(no_docs, [5, 2, 1]).count() == 0
 
 
-def test_segments_are_maximal():
-    # Scores 3, -1, 2 join; a gap worth more than what lies beyond it splits.
-    assert toxicity.maximal_segments(np.array([0, 2]), np.array([3.0, 2.0]), 1.0) == [(0, 2, 4.0)]
-    assert [s[:2] for s in toxicity.maximal_segments(np.array([0, 9]), np.array([3.0, 2.0]), 1.0)] == [(0, 0), (9, 9)]
+def heaviest_segments(scores, start=0):
+    """The segment with the greatest sum, then the same on either side of it."""
+    sums = [(sum(scores[a:b]), a - b, -a) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+    total, length, first = max(sums, default=(0, 0, 0))
+    if total <= 0:
+        return []
+    a, b = -first, -first - length
+    return [*heaviest_segments(scores[:a], start), (start + a, start + b - 1, total),
+            *heaviest_segments(scores[b:], start + b)]
+
+
+def test_segments_equal_brute_force():
+    rng = random.Random(7)
+    for _ in range(400):
+        # Powers of two make every sum different.
+        scores = [rng.choice([-1, 1]) * rng.randrange(1, 9) + 2.0 ** -k for k in range(3, 3 + rng.randrange(14))]
+        assert toxicity.maximal_segments(np.array(scores)) == heaviest_segments(scores)
+
+
+def test_passage_of_moderately_telling_words_is_found(spark):
+    # Made-up words: the "sly" ones are about three times likelier in toxic texts, where they stand together.
+    rng, rows, labels = random.Random(8), [], []
+    word = lambda kind, n: f"{''.join(rng.choice('abcdefgh') for _ in range(n))}{kind}"
+    for k in range(900):
+        text = [word("neutral", 4) for _ in range(120)]
+        places = range(40, 52) if k % 4 == 0 else rng.sample(range(120), 3)
+        for p in places:
+            text[p] = word("sly", 2)
+        rows.append((k, " ".join(text)))
+        labels.append((k, int(k % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit_toxicity(table, spark.createDataFrame(labels, "doc_id long, toxic int"), F.col("doc_id") < 600)
+    held = [r for r in toxicity.toxic_passages(table, model).collect() if r.doc_id >= 600]
+    assert max(model.words.values()) < 2
+    assert np.mean([(r.score >= 0.3) == (r.doc_id % 4 == 0) for r in held]) > 0.95
+    assert np.mean([any(p.first < 52 and p.last >= 40 for p in r.passages) for r in held if r.doc_id % 4 == 0]) > 0.9
 
 
 def test_classifiers_learn_from_labels(spark, docs, no_docs):
