@@ -15,6 +15,7 @@ the report shape.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -112,23 +113,29 @@ def passport_and_contract(enriched: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def guessing_flags(fact: DataFrame, per_card: bool = True, gap_minutes: int = 20,
-                   success: str = SUCCESS, bucket_seconds: int | None = None) -> DataFrame:
+                   success: str = SUCCESS, bucket_seconds: int | None = None, per: Sequence[str] = (),
+                   next_columns: Mapping[str, str] | None = None) -> DataFrame:
     """Fact rows that end three falling amounts and are followed by a success.
 
     Per card (default) the sequence is ordered by (transaction_date,
     transaction_id); row i is flagged when amount(i-2) > amount(i-1) > amount(i),
     row i is at most ``gap_minutes`` after row i-1 and row i+1 has oper_result
     ``success``.  With ``per_card=False`` all cards form one sequence and the
-    time test is the original's ``t(i) >= t(i-1) - gap``.
+    time test is the original's ``t(i) >= t(i-1) - gap``.  Columns ``per`` divide
+    the rows into further sequences; ``next_columns`` maps new columns to those of
+    the next operation.
     """
-    parts = ["card_num"] if per_card else []
+    parts = [*(["card_num"] if per_card else []), *per]
+    following = dict(next_columns or {})
     # A card has few operations a month, so most rows find their neighbours in their own month.
     bucket_seconds = bucket_seconds or (30 * 86_400 if per_card else 60)
     seq = sequence_neighbours(
-        fact.select("transaction_id", "transaction_date", "amount", "card_num", "terminal_id", "oper_result"),
+        fact.select("transaction_id", "transaction_date", "amount", "card_num", "terminal_id", "oper_result",
+                    *per, *following.values()),
         parts, ["transaction_date", "transaction_id"], "transaction_date",
         lags={"amount_1": ("amount", 1), "amount_2": ("amount", 2), "time_1": ("transaction_date", 1)},
-        leads={"next_result": ("oper_result", 1)}, bucket_seconds=bucket_seconds)
+        leads={"next_result": ("oper_result", 1), **{name: (c, 1) for name, c in following.items()}},
+        bucket_seconds=bucket_seconds)
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
     if per_card:
         timely = F.col("transaction_date") <= F.col("time_1") + gap
@@ -136,7 +143,7 @@ def guessing_flags(fact: DataFrame, per_card: bool = True, gap_minutes: int = 20
         timely = F.col("transaction_date") >= F.col("time_1") - gap
     falling = (F.col("amount_2") > F.col("amount_1")) & (F.col("amount_1") > F.col("amount"))
     flagged = seq.filter(falling & timely & (F.col("next_result") == F.lit(success)))
-    return flagged.select("transaction_id", "transaction_date", "card_num", "terminal_id")
+    return flagged.select("transaction_id", "transaction_date", "card_num", "terminal_id", *per, *following)
 
 
 def guessing_rule(fact: DataFrame, lookup: DataFrame, as_of: dt.date, literal: bool = False,

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.functions.ids import stable_uuid
-from ledgerlens.operators import activity, analytics, checks, facts, report, rules, scd2, staging
+from ledgerlens.operators import activity, analytics, checks, facts, hit_history, report, rules, scd2, staging
 from ledgerlens.plans import daily
 from ledgerlens.sources import database
 from ledgerlens.plans.model import Warehouse, valid_account_rows
@@ -302,6 +302,14 @@ def fraud_report_changes(spark: SparkSession, sf_dir: str, as_of=RUN_DATE) -> Da
     return activity.changed_hits(hits(d), hits(d - dt.timedelta(days=1)))
 
 
+def fraud_hit_history(spark: SparkSession, sf_dir: str, last=RUN_DATE) -> DataFrame:
+    """When each fraud hit was first and last in a daily report, and in how many reports it was."""
+    last = as_date(last)
+    w = Warehouse(load_raw_tables(spark, sf_dir), FIRST_LOAD_DATE, last)
+    flagged = hit_history.flagged_days(w.dim_cards, w.dim_accounts, w.dim_clients, w.fact_blacklist, last)
+    return hit_history.hit_history(materialize(w.fact_transactions, "fact"), materialize(flagged, "flagged-days"), last)
+
+
 # Card, terminal and client activity ---------------------------------------------
 
 def card_velocity(spark: SparkSession, sf_dir: str) -> DataFrame:
