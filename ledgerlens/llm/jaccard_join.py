@@ -225,8 +225,8 @@ def least_difference(left: bytes, right: bytes) -> int:
     return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)))).sum())
 
 
-def possible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of the pairs ``a``, ``b``, those that bit maps, a tenth of the sets' size, don't rule out."""
+def bit_maps(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """``set_id``, ``size`` and ``bits`` of the sets in ``ids``, once each; a bit map takes a tenth of its set."""
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, ends = _unpacked(batch["ngrams"])
@@ -234,15 +234,20 @@ def possible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             yield pa.RecordBatch.from_arrays([batch["set_id"], pa.array(np.diff(ends).astype(np.int64)), pa.array(bits, pa.binary())],
                                              names=["set_id", "size", "bits"])
 
+    ids = materialize(ids.distinct(), "compared-ids")
+    maps = map_batches(sets.select("set_id", "ngrams").join(ids, "set_id", "left_semi"), mapped, "set_id long, size long, bits binary")
+    return materialize(maps.groupBy("set_id").agg(F.first("size").alias("size"), F.first("bits").alias("bits")), "bit-maps")
+
+
+def possible_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Of the pairs ``a``, ``b``, those that bit maps don't rule out."""
     def tested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
             apart = np.array([least_difference(x, y) for x, y in zip(batch["bits_a"].to_pylist(), batch["bits_b"].to_pylist())], np.int64)
             yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * (total - apart) >= 2 * percent * total))
 
-    ids = materialize(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), "compared-ids")
-    maps = map_batches(sets.select("set_id", "ngrams").join(ids, "set_id", "left_semi"), mapped, "set_id long, size long, bits binary")
-    maps = materialize(maps.groupBy("set_id").agg(F.first("size").alias("size"), F.first("bits").alias("bits")), "bit-maps")
+    maps = bit_maps(sets, pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")))
     for key in ("a", "b"):
         pairs = pairs.join(maps.select(F.col("set_id").alias(key), F.col("size").alias(f"size_{key}"), F.col("bits").alias(f"bits_{key}")), key)
     return materialize(map_batches(pairs.select("a", "b", "size_a", "size_b", "bits_a", "bits_b"), tested, "a long, b long"), "pairs")
@@ -293,6 +298,50 @@ def block_links(hashes: np.ndarray, ends: np.ndarray, group: np.ndarray, percent
     return out
 
 
+def possible_partners(bits: list[bytes], size: np.ndarray, position: np.ndarray, group: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets of a block may link with one of another group, by their bit maps and places in the list.
+
+    Maps of one length are compared at once, and with those twice as long,
+    folded; sets whose maps differ more in length are too unlike in size.
+    """
+    out, rest, width = np.zeros(len(bits), bool), size - position, np.array([len(b) for b in bits])
+    labels, count = np.unique(group, return_counts=True)
+    asks = group != labels[np.argmax(count)]  # the largest group answers, all others ask
+    for w in np.unique(width):
+        own, longer = np.flatnonzero(width == w), np.flatnonzero(width == 2 * w)
+        at = np.concatenate([own, longer])
+        maps = np.frombuffer(b"".join([bits[i] for i in own]), np.uint8).reshape(-1, w)
+        if len(longer):
+            folded = np.bitwise_xor.reduce(np.frombuffer(b"".join([bits[i] for i in longer]), np.uint8).reshape(-1, 2, w), axis=1)
+            maps = np.concatenate([maps, folded])
+        maps = maps.view(np.uint64) if w % 8 == 0 else maps
+        for k in np.flatnonzero(asks[at]):
+            i, total = at[k], size[at] + size[at[k]]
+            near = ((100 + percent) * np.minimum(rest[at], rest[i]) >= percent * total) & (group[at] != group[i])
+            near = np.flatnonzero(near)
+            apart = np.bitwise_count(maps[near] ^ maps[k]).sum(axis=1, dtype=np.int64)
+            near = at[near[(100 + percent) * (total[near] - apart) >= 2 * percent * total[near]]]
+            out[near] = True
+            out[i] |= len(near) > 0
+    return out
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each block, from batches in which they follow one another."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = [batch[c].to_numpy() for c in ("ngram", "low", "high")]
+        new = np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1
+        for start, end in zip([0, *new], [*new, len(batch)]):
+            if held and [held[0][c][0] for c in ("ngram", "low", "high")] != [batch[c][start] for c in ("ngram", "low", "high")]:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held = []
+            if end > start:
+                held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def with_component(rows: DataFrame, components: DataFrame, key: str, name: str = "component") -> DataFrame:
     """``rows`` with the component of the set in column ``key``, which is itself where it has no links."""
     known = components.select(F.col("node").alias(key), F.col("component").alias("known"))
@@ -307,37 +356,34 @@ def long_list_links(entries: DataFrame, sets: DataFrame, components: DataFrame,
         F.ceil(F.sum("size") / BLOCK).cast("int").alias("parts")).filter("least < most").select("ngram", "parts")
     part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     rows = materialize(labelled.join(open_lists, "ngram").withColumn("part", part), "open-lists")
-    contents = contents_of(sets, rows.select("set_id"))
     blocks = (rows
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .select("ngram", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
                       "position", "set_id", "component"))
+    columns = "ngram long, low int, high int, position long, set_id long, component long"
 
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def links(rows: pa.Table) -> pa.RecordBatch:
-            rows = rows.combine_chunks()
-            hashes, ends = _unpacked(rows["ngrams"].chunk(0))
-            ids = rows["set_id"].to_numpy()
-            found = np.array(block_links(hashes, ends, rows["component"].to_numpy(), percent), np.int64).reshape(-1, 2)
-            return pa.RecordBatch.from_arrays([pa.array(ids[found[:, 0]]), pa.array(ids[found[:, 1]])], names=["a", "b"])
+    def dealt(found: DataFrame) -> DataFrame:
+        return found.repartition("ngram", "low", "high").sortWithinPartitions("ngram", "low", "high", "position")
 
-        for batch in batches:
-            keys = [batch[c].to_numpy() for c in ("ngram", "low", "high")]
-            new = np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1
-            for start, end in zip([0, *new], [*new, len(batch)]):
-                if held and [held[0][c][0] for c in ("ngram", "low", "high")] != [batch[c][start] for c in ("ngram", "low", "high")]:
-                    yield links(pa.Table.from_batches(held))
-                    held = []
-                if end > start:
-                    held.append(batch.slice(start, end - start))
-        if held:
-            yield links(pa.Table.from_batches(held))
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            size, position, group = (block[c].to_numpy() for c in ("size", "position", "component"))
+            keep = possible_partners(block["bits"].to_pylist(), size, position, group, percent)
+            yield from block.drop_columns(["size", "bits"]).filter(pa.array(keep)).to_batches()
 
-    dealt = (blocks.join(contents, "set_id").repartition("ngram", "low", "high")
-             .sortWithinPartitions("ngram", "low", "high", "position").select("ngram", "low", "high", "set_id", "component", "ngrams"))
-    return map_batches(dealt, compared, "a long, b long")
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            hashes, ends = _unpacked(block["ngrams"].chunk(0))
+            ids = block["set_id"].to_numpy()
+            found = np.array(block_links(hashes, ends, block["component"].to_numpy(), percent), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[found[:, 0]]), pa.array(ids[found[:, 1]])], names=["a", "b"])
+
+    # Whole sets are ten times larger than their bit maps, and few are left to compare after these.
+    mapped = dealt(blocks.join(bit_maps(sets, rows.select("set_id")), "set_id"))
+    left = materialize(map_batches(mapped.select("ngram", "low", "high", "position", "set_id", "component", "size", "bits"),
+                                   possible, columns), "possible-links")
+    whole = dealt(left.join(contents_of(sets, left.select("set_id")), "set_id"))
+    return map_batches(whole.select("ngram", "low", "high", "set_id", "component", "ngrams"), compared, "a long, b long")
 
 
 def similar_document_groups(docs: DataFrame, words_each: int, percent: int) -> DataFrame:

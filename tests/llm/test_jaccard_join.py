@@ -2,6 +2,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ledgerlens.llm import jaccard_join
@@ -56,3 +57,17 @@ def test_odd_tables(docs, no_docs):
     assert {r.doc_id: r.component_id for r in found}[2] == 1
     assert all(r.n_shingles == 0 and r.component_id == r.doc_id for r in found if r.doc_id in (3, 4, 5))
     assert jaccard_join.similar_document_groups(no_docs, 5, 80).count() == 0
+
+
+def test_bit_maps_leave_few_sets_of_a_long_list():
+    rng, limit = np.random.default_rng(5), 80
+    base = rng.integers(0, 1 << 48, 400)
+    sets = [np.concatenate([base[:keep], rng.integers(0, 1 << 48, 400 - keep)]) for keep in [390, 385, *[150] * 200]]
+    sets.append(sets[0][:330])  # its map is as long, its size is not
+    sets.append(np.concatenate([sets[0], rng.integers(0, 1 << 48, 90)[:60], base[390:]])[:520])
+    size, group = np.array([len(s) for s in sets]), np.arange(len(sets))
+    found = jaccard_join.possible_partners([jaccard_join.parity_bits(s) for s in sets], size, np.zeros(len(sets), int), group, limit)
+    linked = [any(i != j and 100 * len(both := np.intersect1d(a, b)) >= limit * (len(a) + len(b) - len(both))
+                  for j, b in enumerate(sets)) for i, a in enumerate(sets)]
+    assert 3 <= sum(linked) and found[linked].all()
+    assert found.sum() == sum(linked)
