@@ -22,7 +22,7 @@ def test_no_pairing_without_keys_and_no_python(spark, sf001, name):
 
 def test_cities_join_is_keyed_by_client_and_bucket(spark, sf001):
     text = plan_text(queries.fraud_cities(spark, sf001))
-    assert re.search(r"(SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin) \[a_client_id#\d+, _bucket", text)
+    assert re.search(r"Window \[collect_list\(_b#.*\], \[b_client_id#\d+, _stretch#\d+L\], \[_micros#", text)
 
 
 def test_per_card_windows_are_partitioned(spark, sf001):

@@ -47,6 +47,15 @@ def test_pairs_within_equals_brute_force(spark, rows, window):
     assert got == want
 
 
+def test_pairs_send_rows_about_once(spark):
+    """Only rows of a stretch's last window are sent to a second task, and one shuffle serves both sides."""
+    df = _frame(spark, [("hot", s, 0, "SUCCESS") for s in range(0, 86_400 * 2, 60)])
+    pairs = pairs_within(df, "k", "t", 3600)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+    assert pairs.count() == 60 * df.count() - 60 * 61 // 2
+
+
 def test_sequence_on_a_single_hot_key_spreads_over_buckets(spark):
     rnd = random.Random(7)
     rows = [("hot", rnd.randint(0, 20000), rnd.randint(0, 9), "SUCCESS") for _ in range(3000)]

@@ -83,6 +83,9 @@ def test_contract(world):
 def test_cities(world):
     out = rules.cities_rule(world["enriched"], world["terminals"], AS_OF)
     assert [(r["transaction_id"], r["next_transaction_id"]) for r in out.collect()] == [(5, 6)]
+    again = rules.cities_rule(world["enriched"], world["terminals"], AS_OF, clients=world["enriched"].select(
+        "client_id", *rules.CLIENT_COLUMNS).distinct())
+    assert out.collect() == again.collect() and out.first()["source_terminal_address"] is not None
 
 
 def test_guessing(world):
