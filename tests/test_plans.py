@@ -34,3 +34,8 @@ def test_per_card_windows_are_partitioned(spark, sf001):
 def test_day_filter_reaches_the_scan(spark, sf001):
     text = plan_text(queries.check_not_null(spark, sf001))
     assert "PushedFilters: [IsNotNull(file_name), EqualTo(file_name,transactions_30032021.txt)]" in text
+
+
+@pytest.mark.parametrize("name", ["fraud_report_with_cities", "fraud_report_literal", "fraud_rule_overlap"])
+def test_several_rules_share_staged_transactions(spark, sf001, name):
+    assert not any("txn_feed" in path for path in getattr(queries, name)(spark, sf001).inputFiles())
