@@ -6,25 +6,42 @@ return the columns of the documents table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ledgerlens.llm import mixing, packing, quality_classifier, quality_rules, simhash
 from ledgerlens.llm.common import id_remainder, read_documents, tokenizer_file
 from ledgerlens.session import materialize
 
 
+def _free_name(docs: DataFrame) -> str:
+    key = "row_number"
+    while key in docs.columns:
+        key += "_"
+    return key
+
+
 def _numbered(docs: DataFrame, name: str) -> tuple[DataFrame, DataFrame, str]:
     """``docs`` with a number for each row, the same with that number as ``doc_id``, and the number's column.
 
     Decisions are then made on rows, whether or not a ``doc_id`` is known or its own.
     """
-    key = "row_number"
-    while key in docs.columns:
-        key += "_"
+    key = _free_name(docs)
     rows = materialize(docs.withColumn(key, F.monotonically_increasing_id()), name)
     return rows, rows.withColumn("doc_id", F.col(key)).drop(key), key
 
 
+def _identified(docs: DataFrame, name: str) -> tuple[DataFrame, DataFrame, str]:
+    """Like ``_numbered``, but where every row has a ``doc_id`` of its own, that is its number and nothing is written.
+
+    For decisions that don't depend on the order of the numbers.  ``docs`` is read more than once.
+    """
+    shared = docs.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1")
+    if docs.schema["doc_id"].dataType != T.LongType() or not shared.isEmpty():
+        return _numbered(docs, name)
+    key = _free_name(docs)
+    return docs.withColumn(key, F.col("doc_id")), docs, key
+
+
 def _chosen(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The rows whose number is a ``doc_id`` of ``ids``, without the number."""
     return rows.join(ids.select(F.col("doc_id").alias(key)), key, "left_semi").drop(key).select(
@@ -33,13 +50,13 @@ def _chosen(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
 
 def reject_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat themselves or don't look like any language; null and empty texts go too."""
-    rows, by_row, key = _numbered(docs, "documents-for-rules")
+    rows, by_row, key = _identified(docs, "documents-for-rules")
     return _chosen(rows, quality_rules.quality_verdicts(by_row).filter("kept"), key)
 
 
 def reject_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, learned from two thirds of the labels, finds likelier bad than good."""
-    rows, by_row, key = _numbered(docs, "documents-for-classifier")
+    rows, by_row, key = _identified(docs, "documents-for-classifier")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(id_remainder(3) != 1)
     labels = rows.select("doc_id", key).join(labels, "doc_id").select(F.col(key).alias("doc_id"), "quality")
     scores = quality_classifier.quality_scores(by_row, labels, learn_from=F.lit(True))

@@ -3,6 +3,7 @@ import collections
 
 import corpus_pipeline
 from ledgerlens.llm import quality_classifier
+from ledgerlens.session import materialize
 from pyspark.sql import functions as F
 
 # Sentences and junk made up for this test.
@@ -20,6 +21,20 @@ def test_rejected_rows_go_whatever_their_id(spark):
     assert sorted(map(tuple, kept.collect()), key=lambda r: r[-1]) == good
 
 
+def test_rows_with_ids_of_their_own_are_not_copied(spark, monkeypatch, tmp_path):
+    written = []
+    keep = lambda df, name: written.append(name) or materialize(df, name)
+    monkeypatch.setattr(corpus_pipeline, "materialize", keep)
+    good = [(i, GOOD.format(i), "en", "a", 1, -i) for i in range(12)]
+    junk = [(i, "spam spam " * 40 + str(i), "en", "a", 1, -i) for i in range(12, 18)]
+    spark.createDataFrame([(i, 1) for i in range(9)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.reject_by_rules(spark, table(spark, good + junk), "")
+    assert sorted(map(tuple, kept.collect())) == good
+    assert corpus_pipeline.reject_by_classifier(spark, kept, str(tmp_path)).columns == kept.columns
+    assert written == []
+    assert corpus_pipeline.reject_by_rules(spark, table(spark, good + good[:1]), "").count() == 13 and len(written) == 1
+
+
 def test_mix_counts_rows_of_one_id_apart(spark):
     rows = [(7, " ".join(["word"] * n), "en", s, n, n) for n in range(1, 40) for s in ("a", "b")]
     mixed = corpus_pipeline.mix(spark, table(spark, rows), "")
