@@ -1,6 +1,15 @@
 """Which line of a transaction id is staged, and how the lines get there."""
+import datetime as dt
+
+import pytest
+
 from ledgerlens.operators import staging
+from ledgerlens.plans.store import Store
 from ledgerlens.sources.feeds import read_transaction_lines
+from ledgerlens.streaming import transactions
+
+FEED = ("file_name string, line_no long, transaction_id string, amount string, transaction_date string, "
+        "card_num string, oper_type string, oper_result string, terminal string")
 
 # Lines made up for this test: file, line number, id, amount.
 LINES = [
@@ -13,9 +22,7 @@ LINES = [
 
 def parsed(spark):
     rows = [(*row, "2021-03-01 10:00:00", "card", "PAYMENT", "SUCCESS", "t1") for row in LINES]
-    return read_transaction_lines(spark.createDataFrame(
-        rows, "file_name string, line_no long, transaction_id string, amount string, transaction_date string, "
-              "card_num string, oper_type string, oper_result string, terminal string").repartition(3))
+    return read_transaction_lines(spark.createDataFrame(rows, FEED).repartition(3))
 
 
 def test_first_valid_line_wins(spark):
@@ -31,3 +38,27 @@ def test_lines_are_sorted_only_after_the_shuffle(spark):
     for stage in (staging.stage_transactions, staging.quarantine_transactions):
         plan = stage(parsed(spark))._jdf.queryExecution().sparkPlan().toString()
         assert "Window" in plan and "Aggregate" not in plan and "Join" not in plan
+
+
+def test_sorted_out_lines_hold_both_results(spark):
+    lines, stored = parsed(spark), spark.createDataFrame([(9,)], "transaction_id long")
+    both = staging.sort_out_transactions(lines, stored)
+    staged, rejected = both.filter("staged"), both.filter("reason IS NOT NULL")
+    assert both.count() == len(LINES)
+    for found, want in ((staged, staging.stage_transactions(lines, stored)), (rejected, staging.quarantine_transactions(lines, stored))):
+        assert sorted(map(str, found.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+def test_a_micro_batch_is_sorted_out_once(spark, tmp_path, monkeypatch):
+    calls, sort_out = [], staging.sort_out_transactions
+    monkeypatch.setattr(staging, "sort_out_transactions", lambda *a: calls.append(1) or sort_out(*a))
+    for name in ("stage_transactions", "quarantine_transactions"):
+        monkeypatch.setattr(staging, name, lambda *a: pytest.fail("lines are staged again"))
+    feed = spark.createDataFrame([(*row, "2021-03-01 10:00:00", "card", "PAYMENT", "SUCCESS", "t1") for row in LINES], FEED)
+    cards = spark.createDataFrame([("card", dt.datetime(2021, 3, 2))], "card_num string, effective_from timestamp_ntz")
+    outputs = transactions.BatchOutputs(Store(spark, str(tmp_path)))
+    transactions.transaction_batch(outputs, cards)(feed, 0)
+    assert len(calls) == 1
+    assert {r.transaction_id for r in transactions.final_facts(outputs).collect()} == {7, 8, 9}
+    assert sorted((r.load_date.day, r.lines, r.staged, r.quarantined, r.late, float(r.amount_total))
+                  for r in transactions.final_volume(outputs).collect()) == [(1, 5, 2, 3, 0, 5.0), (2, 2, 1, 1, 1, 6.0)]
