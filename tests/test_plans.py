@@ -39,3 +39,8 @@ def test_day_filter_reaches_the_scan(spark, sf001):
 @pytest.mark.parametrize("name", ["fraud_report_with_cities", "fraud_report_literal", "fraud_rule_overlap"])
 def test_several_rules_share_staged_transactions(spark, sf001, name):
     assert not any("txn_feed" in path for path in getattr(queries, name)(spark, sf001).inputFiles())
+
+
+def test_no_task_estimates_cards_of_all_terminals(spark, sf001):
+    text = plan_text(queries.approx_distinct_cards_per_terminal(spark, sf001))
+    assert text.index("partial_approx_count_distinct") < text.index("Exchange hashpartitioning(terminal_id")
